@@ -168,3 +168,80 @@ def plate_spelling_conflicts(spark: SparkSession, tables: str) -> DataFrame:
         F.sort_array(F.collect_set("raw")).alias("spellings"), F.sort_array(F.collect_set("table")).alias("tables")
     )
     return g.where(F.size("spellings") > 1)
+
+
+def roster_sql(cutoff: str = D.CUTOFF, active: str = "upper(status) LIKE '%ATIVO%'") -> str:
+    """Reference SQL of the active roster at a cutoff, over views named like the tables."""
+    return f"""
+SELECT plate, brand, model, modality, group_name, status, changed_at, 'NÃO INFORMADO' AS traction FROM (
+  SELECT v.plate, b.brand, m.model, mo.modality, g.group_name, s.status, h.changed_at,
+         row_number() OVER (PARTITION BY v.plate
+                            ORDER BY h.changed_at DESC, h.history_id DESC, v.vehicle_id DESC) AS rn
+  FROM fleet_vehicle v
+  JOIN fleet_brand b ON b.brand_id = v.brand_id
+  JOIN fleet_model m ON m.model_id = v.model_id
+  JOIN fleet_modality mo ON mo.plate = v.plate
+  JOIN fleet_body_type bt ON bt.body_type_id = v.body_type_id
+  JOIN fleet_group g ON g.group_id = bt.group_id
+  JOIN status_history h ON h.plate = v.plate
+  JOIN fleet_status s ON s.status_id = h.status_id
+  WHERE mo.modality = 'FROTA' AND v.plate IS NOT NULL AND trim(v.plate) <> ''
+    AND g.group_name IS NOT NULL AND g.group_name NOT LIKE '%SEMI REBOQUE%'
+    AND g.group_name NOT LIKE '%SEMI-REBOQUE%' AND g.group_name NOT LIKE '%REBOQUE%'
+    AND h.changed_at IS NOT NULL AND h.changed_at <= TIMESTAMP '{cutoff} 23:59:59'
+) WHERE rn = 1 AND coalesce({active}, false)
+"""
+
+
+ACTIVE_ROSTER_SQL = roster_sql()
+
+ACTIVE_ROSTER_STRICT_SQL = roster_sql(active="regexp_matches(upper(status), '(^|[^[:alpha:]])ATIVO([^[:alpha:]]|$)')")
+
+LATEST_STATUS_AS_OF_SQL = f"""
+SELECT plate, history_id, status_id, status, changed_at FROM (
+  SELECT h.plate, h.history_id, h.status_id, s.status, h.changed_at,
+         row_number() OVER (PARTITION BY h.plate ORDER BY h.changed_at DESC, h.history_id DESC) AS rn
+  FROM status_history h JOIN fleet_status s ON s.status_id = h.status_id
+  WHERE h.plate IS NOT NULL AND h.changed_at IS NOT NULL AND h.changed_at <= TIMESTAMP '{D.CUTOFF} 23:59:59'
+) WHERE rn = 1
+"""
+
+STATUS_TIES_AT_CUTOFF_SQL = f"""
+WITH k AS (
+  SELECT h.plate, h.history_id, s.status, h.changed_at
+  FROM status_history h JOIN fleet_status s ON s.status_id = h.status_id
+  WHERE h.plate IS NOT NULL AND h.changed_at IS NOT NULL AND h.changed_at <= TIMESTAMP '{D.CUTOFF} 23:59:59'
+), last AS (SELECT plate, max(changed_at) AS changed_at FROM k GROUP BY plate)
+SELECT k.plate, k.changed_at, CAST(count(*) AS INTEGER) AS tied_rows, max(k.history_id) AS winning_history_id,
+       coalesce(list_sort(list_distinct(list(k.status) FILTER (WHERE k.status IS NOT NULL))), []) AS statuses
+FROM k JOIN last USING (plate, changed_at) GROUP BY k.plate, k.changed_at HAVING count(*) > 1
+"""
+
+REQUEST_PLAN_SQL = f"""
+SELECT plate, '2024-01-01 00:00:00' AS start_ts, '{D.CUTOFF} 23:59:59' AS end_ts, 'DAY' AS group_by
+FROM ({ACTIVE_ROSTER_SQL})
+"""
+
+REGISTRY_DUPLICATE_PLATES_SQL = """
+WITH v AS (SELECT plate, count(*) AS n FROM fleet_vehicle WHERE plate IS NOT NULL GROUP BY plate),
+     m AS (SELECT plate, count(*) AS n,
+                  coalesce(list_sort(list_distinct(list(modality) FILTER (WHERE modality IS NOT NULL))), []) AS mods
+           FROM fleet_modality WHERE plate IS NOT NULL GROUP BY plate)
+SELECT coalesce(v.plate, m.plate) AS plate, coalesce(v.n, 0) AS vehicle_rows, coalesce(m.n, 0) AS modality_rows,
+       coalesce(m.mods, []) AS modalities
+FROM v FULL OUTER JOIN m ON v.plate = m.plate
+WHERE coalesce(v.n, 0) > 1 OR coalesce(m.n, 0) > 1
+"""
+
+PLATE_SPELLING_CONFLICTS_SQL = """
+WITH raw AS (
+  SELECT plate AS raw, 'fleet_vehicle' AS tbl FROM fleet_vehicle
+  UNION ALL SELECT plate, 'fleet_modality' FROM fleet_modality
+  UNION ALL SELECT plate, 'status_history' FROM status_history
+  UNION ALL SELECT plate, 'stats_attempts' FROM stats_attempts
+  UNION ALL SELECT placa, 'telemetry_history' FROM telemetry_history
+), c AS (SELECT DISTINCT raw, tbl, upper(replace(replace(raw, ' ', ''), '-', '')) AS canonical
+         FROM raw WHERE raw IS NOT NULL)
+SELECT canonical, list_sort(list_distinct(list(raw))) AS spellings, list_sort(list_distinct(list(tbl))) AS tables
+FROM c WHERE canonical <> '' GROUP BY canonical HAVING count(DISTINCT raw) > 1
+"""
