@@ -56,10 +56,10 @@ def duck(tables: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return ("",)
-    if isinstance(v, float):
+    if isinstance(v, (int, float)) and not isinstance(v, bool):
         if math.isnan(v):
             return ("nan",)
-        return ("f", round(v, 6))
+        return ("f", round(float(v), 6))
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
