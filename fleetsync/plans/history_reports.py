@@ -4,6 +4,9 @@ Each report is one aggregate or one per-vehicle window over the history; the
 history is unique on (placa, data_registro), so a per-vehicle window holds at
 most one row per calendar day. Every report has its reference SQL beside it,
 written for any engine with standard SQL over a ``telemetry_history`` view.
+The SQL tests NaN through the value's text (``'nan'``) rather than ``isnan``,
+because some engines turn ``isnan`` next to a range test into Parquet
+statistics pruning that lets NaN rows through.
 """
 
 from __future__ import annotations
@@ -47,7 +50,7 @@ def monthly_vehicle_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 FLEET_DAILY_TOTALS_SQL = """
 SELECT data_registro, count(DISTINCT placa) AS vehicles, sum(km_total) AS km, sum(consumo_total) AS fuel,
-       avg(velocidade_media) FILTER (WHERE velocidade_media IS NOT NULL AND NOT isnan(velocidade_media)
+       avg(velocidade_media) FILTER (WHERE velocidade_media IS NOT NULL AND lower(CAST(velocidade_media AS VARCHAR)) NOT LIKE '%nan'
                                      AND velocidade_media > 0) AS avg_speed
 FROM telemetry_history GROUP BY data_registro
 """
@@ -66,7 +69,7 @@ def fleet_daily_totals(spark: SparkSession, tables: str) -> DataFrame:
 GROUP_MONTH_SUMMARY_SQL = """
 SELECT grupo_veiculos, ano, mes, count(DISTINCT placa) AS vehicles, count(*) AS days,
        sum(km_total) AS km, sum(consumo_total) AS fuel,
-       avg(nota_geral) FILTER (WHERE nota_geral IS NOT NULL AND NOT isnan(nota_geral)) AS mean_score
+       avg(nota_geral) FILTER (WHERE nota_geral IS NOT NULL AND lower(CAST(nota_geral AS VARCHAR)) NOT LIKE '%nan') AS mean_score
 FROM telemetry_history GROUP BY grupo_veiculos, ano, mes
 """
 
@@ -86,7 +89,7 @@ FUEL_EFFICIENCY_BY_MODEL_SQL = """
 SELECT marca, modelo, count(*) AS days, count(DISTINCT placa) AS vehicles, sum(km_total) AS km,
        sum(consumo_total) AS fuel, sum(km_total) / sum(consumo_total) AS km_per_litre
 FROM telemetry_history
-WHERE km_total > 0 AND consumo_total > 0 AND NOT isnan(km_total) AND NOT isnan(consumo_total)
+WHERE km_total > 0 AND consumo_total > 0 AND lower(CAST(km_total AS VARCHAR)) NOT LIKE '%nan' AND lower(CAST(consumo_total AS VARCHAR)) NOT LIKE '%nan'
 GROUP BY marca, modelo
 """
 
@@ -108,7 +111,7 @@ SELECT ano, mes, rank, placa, km FROM (
   SELECT ano, mes, placa, km,
          CAST(row_number() OVER (PARTITION BY ano, mes ORDER BY km DESC, placa) AS INTEGER) AS rank
   FROM (SELECT ano, mes, placa, sum(km_total) AS km FROM telemetry_history
-        WHERE km_total IS NOT NULL AND NOT isnan(km_total) GROUP BY ano, mes, placa)
+        WHERE km_total IS NOT NULL AND lower(CAST(km_total AS VARCHAR)) NOT LIKE '%nan' GROUP BY ano, mes, placa)
 ) WHERE rank <= 10
 """
 
@@ -127,7 +130,7 @@ SELECT placa, data_registro, previous_day, odometro, previous_odometro FROM (
   SELECT placa, data_registro, odometro,
          lag(data_registro) OVER (PARTITION BY placa ORDER BY data_registro) AS previous_day,
          lag(odometro) OVER (PARTITION BY placa ORDER BY data_registro) AS previous_odometro
-  FROM telemetry_history WHERE odometro IS NOT NULL AND NOT isnan(odometro) AND odometro > 0
+  FROM telemetry_history WHERE odometro IS NOT NULL AND lower(CAST(odometro AS VARCHAR)) NOT LIKE '%nan' AND odometro > 0
 ) WHERE odometro < previous_odometro
 """
 
@@ -172,7 +175,8 @@ def reporting_gaps(spark: SparkSession, tables: str) -> DataFrame:
 
 VEHICLE_LAST_SEEN_SQL = """
 SELECT placa, min(data_registro) AS first_day, max(data_registro) AS last_day, count(*) AS days,
-       arg_max(odometro, data_registro) AS last_odometer, arg_max(origem, data_registro) AS last_origem
+       first(odometro ORDER BY data_registro DESC) AS last_odometer,
+       first(origem ORDER BY data_registro DESC) AS last_origem
 FROM telemetry_history GROUP BY placa
 """
 
@@ -214,10 +218,10 @@ def approx_plates_by_month(spark: SparkSession, tables: str, *, rsd: float = 0.0
 IDLE_FUEL_DAYS_SQL = """
 SELECT placa, ano, mes, count(*) FILTER (WHERE idle) AS idle_days,
        sum(consumo_total) FILTER (WHERE idle) AS idle_fuel,
-       sum(consumo_total) FILTER (WHERE consumo_total > 0 AND NOT isnan(consumo_total)) AS total_fuel,
+       sum(consumo_total) FILTER (WHERE consumo_total > 0 AND lower(CAST(consumo_total AS VARCHAR)) NOT LIKE '%nan') AS total_fuel,
        sum(consumo_total) FILTER (WHERE idle)
-         / sum(consumo_total) FILTER (WHERE consumo_total > 0 AND NOT isnan(consumo_total)) AS idle_share
-FROM (SELECT *, coalesce(consumo_total > 0 AND NOT isnan(consumo_total) AND km_total = 0, false) AS idle
+         / sum(consumo_total) FILTER (WHERE consumo_total > 0 AND lower(CAST(consumo_total AS VARCHAR)) NOT LIKE '%nan') AS idle_share
+FROM (SELECT *, coalesce(consumo_total > 0 AND lower(CAST(consumo_total AS VARCHAR)) NOT LIKE '%nan' AND km_total = 0, false) AS idle
       FROM telemetry_history)
 GROUP BY placa, ano, mes HAVING count(*) FILTER (WHERE idle) > 0
 """
@@ -238,8 +242,8 @@ ODOMETER_DISTANCE_MISMATCH_SQL = """
 SELECT b.placa, b.data_registro, b.odometro - a.odometro AS delta, b.km_total
 FROM telemetry_history a JOIN telemetry_history b
   ON a.placa = b.placa AND b.data_registro = a.data_registro + INTERVAL 1 DAY
-WHERE a.odometro > 0 AND NOT isnan(a.odometro) AND b.odometro > 0 AND NOT isnan(b.odometro)
-  AND b.km_total IS NOT NULL AND NOT isnan(b.km_total)
+WHERE a.odometro > 0 AND lower(CAST(a.odometro AS VARCHAR)) NOT LIKE '%nan' AND b.odometro > 0 AND lower(CAST(b.odometro AS VARCHAR)) NOT LIKE '%nan'
+  AND b.km_total IS NOT NULL AND lower(CAST(b.km_total AS VARCHAR)) NOT LIKE '%nan'
   AND abs(b.odometro - a.odometro - b.km_total) > 5 + 0.1 * abs(b.km_total)
 """
 
@@ -269,8 +273,8 @@ UNION ALL SELECT placa, data_registro, 'untrimmed_placa' FROM h WHERE placa <> t
 UNION ALL SELECT placa, data_registro, 'duplicate_key' FROM h WHERE n > 1
 UNION ALL SELECT placa, data_registro, 'negative_distance' FROM h WHERE km_total < 0
 UNION ALL SELECT placa, data_registro, 'nan_metric' FROM h
-  WHERE isnan(nota_geral) OR isnan(km_total) OR isnan(velocidade_media) OR isnan(consumo_total)
-     OR isnan(media_computador_bordo) OR isnan(odometro)
+  WHERE lower(CAST(nota_geral AS VARCHAR)) LIKE '%nan' OR lower(CAST(km_total AS VARCHAR)) LIKE '%nan' OR lower(CAST(velocidade_media AS VARCHAR)) LIKE '%nan' OR lower(CAST(consumo_total AS VARCHAR)) LIKE '%nan'
+     OR lower(CAST(media_computador_bordo AS VARCHAR)) LIKE '%nan' OR lower(CAST(odometro AS VARCHAR)) LIKE '%nan'
 """
 
 

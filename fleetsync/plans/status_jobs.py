@@ -30,3 +30,35 @@ def status_as_of_day(spark: SparkSession, tables: str) -> DataFrame:
 def busiest_status_days(spark: SparkSession, tables: str, *, top: int = 20) -> DataFrame:
     """The plate-days with the most status rows: flapping trackers and bulk imports."""
     return S.busiest_days(table(spark, tables, "status_history"), top)
+
+
+STATUS_INTERVALS_SQL = """
+SELECT history_id, plate, status_id, status, changed_at AS valid_from,
+       lead(changed_at) OVER w AS valid_to, lead(changed_at) OVER w IS NULL AS is_current
+FROM (SELECT h.*, s.status FROM status_history h LEFT JOIN fleet_status s USING (status_id)
+      WHERE h.plate IS NOT NULL AND h.changed_at IS NOT NULL)
+WINDOW w AS (PARTITION BY plate ORDER BY changed_at, history_id)
+"""
+
+TRIP_SESSIONS_SQL = f"""
+SELECT history_id, plate, valid_from AS started_at, valid_to AS ended_at,
+       date_diff('microsecond', valid_from, valid_to) / 60000000.0 AS minutes
+FROM ({STATUS_INTERVALS_SQL}) WHERE status = 'Ativo em viagem'
+"""
+
+STATUS_AS_OF_DAY_SQL = """
+SELECT t.placa, t.data_registro, s.status_id, s.status
+FROM telemetry_history t
+LEFT JOIN LATERAL (
+  SELECT h.status_id, f.status FROM status_history h JOIN fleet_status f USING (status_id)
+  WHERE h.plate = t.placa AND h.changed_at IS NOT NULL AND CAST(h.changed_at AS DATE) <= t.data_registro
+  ORDER BY h.changed_at DESC, h.history_id DESC LIMIT 1
+) s ON true
+"""
+
+BUSIEST_STATUS_DAYS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, plate, day) AS INTEGER) AS rank, plate, day, n_rows, statuses
+FROM (SELECT plate, CAST(changed_at AS DATE) AS day, count(*) AS n_rows, count(DISTINCT status_id) AS statuses
+      FROM status_history WHERE plate IS NOT NULL AND changed_at IS NOT NULL GROUP BY 1, 2)
+ORDER BY n_rows DESC, plate, day LIMIT 20
+"""

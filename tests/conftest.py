@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -54,9 +56,9 @@ def duck(tables: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return ("",)
-    if isinstance(v, (int, float)) and not isinstance(v, bool):
+    if isinstance(v, (int, float, np.integer, np.floating)) and not isinstance(v, (bool, np.bool_)):
         if math.isnan(v):
             return ("nan",)
         return ("f", round(float(v), 6))
@@ -64,27 +66,40 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
-    if isinstance(v, pd.Timestamp):
-        v = v.to_pydatetime()
+    if isinstance(v, dt.date):
+        return ("v", pd.Timestamp(v).to_pydatetime())
     return ("v", v)
 
 
-def rows_of(df: pd.DataFrame) -> list[tuple]:
-    """Rows as comparable tuples, sorted; floats rounded, NaN and NULL made comparable."""
-    out = []
-    for rec in df.itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple)) and not hasattr(v, "tolist") and pd.isna(v)
-                                        and not isinstance(v, float)) else v) for v in rec))
-    return sorted(out)
+class Expected:
+    """Rows and column names of an expected result."""
 
+    def __init__(self, columns, rows):
+        self.columns, self.rows = list(columns), [tuple(r) for r in rows]
 
-def assert_same(spark_df, expected: pd.DataFrame, columns: list[str] | None = None) -> None:
+
+def duck_rows(tables: str, sql: str) -> Expected:
+    """Run reference SQL on DuckDB; NULL and NaN stay distinct."""
+    cur = duck(tables).execute(sql)
+    return Expected([d[0] for d in cur.description], cur.fetchall())
+
+
+def frame_rows(df: pd.DataFrame) -> Expected:
+    """Rows of a pandas frame; NaN in float columns is NaN, missing objects are NULL."""
+    rows = [tuple(None if (v is None or v is pd.NaT or v is pd.NA) else v for v in rec)
+            for rec in df.itertuples(index=False)]
+    return Expected(df.columns, rows)
+
+
+def assert_same(spark_df, expected, columns: list[str] | None = None) -> None:
     """The Spark result equals the expected rows as a multiset, columns in order."""
-    got = spark_df.toPandas()
-    cols = columns or list(got.columns)
-    assert list(got.columns) == cols, (list(got.columns), cols)
-    exp = expected[cols]
-    g, e = rows_of(got), rows_of(exp)
+    exp = frame_rows(expected) if isinstance(expected, pd.DataFrame) else expected
+    got = spark_df.collect()
+    cols = columns or spark_df.columns
+    assert list(spark_df.columns) == list(cols), (spark_df.columns, cols)
+    assert list(exp.columns) == list(cols), (exp.columns, cols)
+    g = sorted(tuple(_norm(v) for v in r) for r in got)
+    e = sorted(tuple(_norm(v) for v in r) for r in exp.rows)
     assert len(g) == len(e), (len(g), len(e))
     for a, b in zip(g, e):
         assert a == b, (a, b)

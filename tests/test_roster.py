@@ -9,7 +9,7 @@ import pytest
 from fleetsync.operators import roster as R
 from fleetsync.plans import roster_jobs
 from fleetsync.sources.tables import Registry
-from tests.conftest import assert_same, duck
+from tests.conftest import assert_same, duck_rows
 
 SQL_CASES = [
     (roster_jobs.active_roster, roster_jobs.ACTIVE_ROSTER_SQL),
@@ -26,7 +26,7 @@ SQL_CASES = [
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
-    assert_same(job(spark, tables), duck(tables).execute(sql).df())
+    assert_same(job(spark, tables), duck_rows(tables, sql))
 
 
 def registry(spark, vehicles, history, modality=None, groups=None, statuses=None):
