@@ -29,8 +29,8 @@ def sync_month_to_date(spark: SparkSession, tables: str, *, run_date: str = D.RU
     return M.merge_touched(history_of(spark, tables), run_updates(spark, tables, run_date))
 
 
-def runs_updates(spark: SparkSession, tables: str, run_dates: Sequence[str] | None = None) -> DataFrame:
-    """The update that applying the given runs (all landed runs when None) in date order amounts to.
+def runs_daily_rows(spark: SparkSession, tables: str, run_dates: Sequence[str] | None = None) -> DataFrame:
+    """Daily rows of the given runs (all landed runs when None), with run_date and record position.
 
     Each run meets the roster of its own cutoff (run date - 1), computed for all
     cutoffs in one pass, and only its own attempts.
@@ -42,13 +42,18 @@ def runs_updates(spark: SparkSession, tables: str, run_dates: Sequence[str] | No
     else:
         bounds = attempts.agg(F.min("run_date").alias("lo"), F.max("run_date").alias("hi")).first()
         if bounds["lo"] is None:
-            return history_of(spark, tables).limit(0)
-        first, last = bounds["lo"].isoformat(), bounds["hi"].isoformat()
+            first = last = "1970-01-02"
+        else:
+            first, last = bounds["lo"].isoformat(), bounds["hi"].isoformat()
     day = dt.timedelta(days=1)
     rosters = active_roster_by_day(load_registry(spark, tables), as_date(first) - day, as_date(last) - day)
     records = T.normalize_records(A.parse_attempts(attempts))
-    rows = T.daily_rows(records, rosters, on_day=True, keep=("run_date", "position"))
-    return M.fold_runs(rows)
+    return T.daily_rows(records, rosters, on_day=True, keep=("run_date", "position"))
+
+
+def runs_updates(spark: SparkSession, tables: str, run_dates: Sequence[str] | None = None) -> DataFrame:
+    """The update that applying the given runs (all landed runs when None) in date order amounts to."""
+    return M.fold_runs(runs_daily_rows(spark, tables, run_dates))
 
 
 def replay_runs(spark: SparkSession, tables: str) -> DataFrame:

@@ -93,7 +93,12 @@ def frame_rows(df: pd.DataFrame) -> Expected:
 
 def assert_same(spark_df, expected, columns: list[str] | None = None) -> None:
     """The Spark result equals the expected rows as a multiset, columns in order."""
-    exp = frame_rows(expected) if isinstance(expected, pd.DataFrame) else expected
+    if isinstance(expected, pd.DataFrame):
+        exp = frame_rows(expected)
+    elif hasattr(expected, "collect"):
+        exp = Expected(expected.columns, expected.collect())
+    else:
+        exp = expected
     got = spark_df.collect()
     cols = columns or spark_df.columns
     assert list(spark_df.columns) == list(cols), (spark_df.columns, cols)

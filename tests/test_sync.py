@@ -87,19 +87,19 @@ def test_replay_equals_runs_applied_one_by_one(spark, sf001):
         history = history.checkpoint()
     folded = M.merge_touched(sync_jobs.history_of(spark, sf001),
                              sync_jobs.runs_updates(spark, sf001, [r.isoformat() for r in runs[:12]]))
-    assert_same(folded, history.toPandas())
+    assert_same(folded, history)
 
 
 def test_backfill_equals_two_runs_in_order(spark, sf001):
     one = M.merge_touched(sync_jobs.history_of(spark, sf001), telemetry_jobs.run_updates(spark, sf001, "2024-02-01"))
     two = M.merge_touched(one, telemetry_jobs.run_updates(spark, sf001, "2024-03-01"))
-    assert_same(sync_jobs.backfill_months(spark, sf001), two.toPandas())
+    assert_same(sync_jobs.backfill_months(spark, sf001), two)
 
 
 def test_sync_is_idempotent(spark, sf001):
     once = sync_jobs.sync_month_to_date(spark, sf001).checkpoint()
     again = M.merge_touched(once, telemetry_jobs.run_updates(spark, sf001, "2024-02-01"))
-    assert_same(again, once.toPandas())
+    assert_same(again, once)
 
 
 def history_rows(spark, rows):
