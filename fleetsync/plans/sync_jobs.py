@@ -16,6 +16,7 @@ from fleetsync.operators.roster import active_roster_by_day
 from fleetsync.plans import defaults as D
 from fleetsync.plans.attempt_jobs import attempts_of
 from fleetsync.plans.telemetry_jobs import run_updates
+from fleetsync.session import materialize
 from fleetsync.sources.tables import load_registry, table
 
 
@@ -26,7 +27,7 @@ def history_of(spark: SparkSession, tables: str) -> DataFrame:
 
 def sync_month_to_date(spark: SparkSession, tables: str, *, run_date: str = D.RUN_DATE) -> DataFrame:
     """The history after merging one run's month-to-date updates (only the touched months are rewritten)."""
-    return M.merge_touched(history_of(spark, tables), run_updates(spark, tables, run_date))
+    return M.merge_touched(history_of(spark, tables), materialize(run_updates(spark, tables, run_date)))
 
 
 def runs_daily_rows(spark: SparkSession, tables: str, run_dates: Sequence[str] | None = None) -> DataFrame:
@@ -58,13 +59,13 @@ def runs_updates(spark: SparkSession, tables: str, run_dates: Sequence[str] | No
 
 def replay_runs(spark: SparkSession, tables: str) -> DataFrame:
     """The history rebuilt by applying every landed run in run-date order, each with its own roster."""
-    return M.merge_touched(history_of(spark, tables), runs_updates(spark, tables))
+    return M.merge_touched(history_of(spark, tables), materialize(runs_updates(spark, tables)))
 
 
 def backfill_months(spark: SparkSession, tables: str, *,
                     run_dates: Sequence[str] = D.BACKFILL_RUN_DATES) -> DataFrame:
     """Closed months re-synced from the runs made on the first of the following month, in calendar order."""
-    return M.merge_touched(history_of(spark, tables), runs_updates(spark, tables, sorted(run_dates)))
+    return M.merge_touched(history_of(spark, tables), materialize(runs_updates(spark, tables, sorted(run_dates))))
 
 
 def upsert_diff(spark: SparkSession, tables: str, *, run_date: str = D.RUN_DATE) -> DataFrame:

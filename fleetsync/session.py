@@ -58,3 +58,15 @@ def work_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     base = checkpoint_folder(spark).rstrip("/")
     return f"{base}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back, cutting its lineage.
+
+    For small intermediate results that a plan reads more than once (a run's
+    updates feed both the touched-month set and the merge): the expensive
+    subplan then runs once, and a lost executor re-reads the files instead of
+    recomputing it.
+    """
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
