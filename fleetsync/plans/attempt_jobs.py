@@ -9,6 +9,7 @@ from fleetsync.functions.calendar import request_bounds, window_end, window_of,
 from fleetsync.operators import attempts as A
 from fleetsync.operators.roster import active_roster
 from fleetsync.plans import defaults as D
+from fleetsync.plans.roster_jobs import ACTIVE_ROSTER_SQL
 from fleetsync.schemas import struct_of
 from fleetsync.session import work_folder
 from fleetsync.sources.tables import load_registry, table
@@ -86,3 +87,33 @@ def requests_outside_roster(spark: SparkSession, tables: str, *, run_date: str =
     j = requested.join(roster, "plate", "full_outer")
     side = F.when(F.col("_ros").isNull(), "requested_only").when(F.col("_req").isNull(), "roster_only")
     return j.select("plate", side.alias("side")).where(F.col("side").isNotNull())
+
+
+MONTH_TO_DATE_WINDOW_SQL = """
+SELECT run_date, CAST(date_trunc('month', run_date - INTERVAL 1 DAY) AS DATE) AS window_start,
+       CAST(run_date - INTERVAL 1 DAY AS DATE) AS window_end,
+       bool_and(coalesce(window_start = strftime(date_trunc('month', run_date - INTERVAL 1 DAY), '%Y-%m-%d 00:00:00')
+                AND window_end = strftime(run_date - INTERVAL 1 DAY, '%Y-%m-%d 23:59:59'), false)) AS landed_ok
+FROM stats_attempts GROUP BY run_date
+"""
+
+DUPLICATE_LANDINGS_SQL = """
+SELECT attempt_id, count(*) AS copies, any_value(run_date) AS run_date, any_value(plate) AS plate,
+       any_value(attempt) AS attempt
+FROM stats_attempts GROUP BY attempt_id HAVING count(*) > 1
+"""
+
+LANDED_ATTEMPTS_SQL = """
+SELECT DISTINCT attempt_id, run_date, plate, window_start, window_end, attempt, requested_at, http_status, body
+FROM stats_attempts
+"""
+
+
+REQUESTS_OUTSIDE_ROSTER_SQL = f"""
+WITH req AS (SELECT DISTINCT plate FROM stats_attempts WHERE run_date = DATE '{D.RUN_DATE}'),
+     ros AS (SELECT plate FROM ({ACTIVE_ROSTER_SQL}))
+SELECT coalesce(req.plate, ros.plate) AS plate,
+       CASE WHEN ros.plate IS NULL THEN 'requested_only' ELSE 'roster_only' END AS side
+FROM req FULL OUTER JOIN ros ON req.plate = ros.plate
+WHERE req.plate IS NULL OR ros.plate IS NULL
+"""

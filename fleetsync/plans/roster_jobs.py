@@ -245,3 +245,69 @@ WITH raw AS (
 SELECT canonical, list_sort(list_distinct(list(raw))) AS spellings, list_sort(list_distinct(list(tbl))) AS tables
 FROM c WHERE canonical <> '' GROUP BY canonical HAVING count(DISTINCT raw) > 1
 """
+
+def _candidates_sql(cutoff: str) -> str:
+    return roster_sql(cutoff, active="true").replace("'NÃO INFORMADO' AS traction", "'NÃO INFORMADO' AS traction, "
+                                                     "coalesce(upper(status) LIKE '%ATIVO%', false) AS active")
+
+
+ROSTER_CHANGES_SQL = f"""
+WITH b AS ({_candidates_sql(D.CUTOFF)}), a AS ({_candidates_sql(D.NEXT_MONTH_END)})
+SELECT coalesce(b.plate, a.plate) AS plate,
+       CASE WHEN coalesce(a.active, false) THEN 'joined' ELSE 'left' END AS change,
+       b.status AS status_before, a.status AS status_after
+FROM b FULL OUTER JOIN a ON b.plate = a.plate
+WHERE coalesce(b.active, false) <> coalesce(a.active, false)
+"""
+
+ROSTER_EXCLUSIONS_SQL = f"""
+WITH roster AS (SELECT plate FROM ({ACTIVE_ROSTER_SQL})),
+     m AS (SELECT plate, bool_or(modality = 'FROTA') AS own FROM fleet_modality WHERE plate IS NOT NULL GROUP BY plate),
+     h AS (SELECT DISTINCT h.plate FROM status_history h JOIN fleet_status s USING (status_id)
+           WHERE h.changed_at IS NOT NULL AND h.changed_at <= TIMESTAMP '{D.CUTOFF} 23:59:59')
+SELECT v.vehicle_id, v.plate,
+  CASE WHEN v.plate IS NULL OR trim(v.plate) = '' THEN 'blank_plate'
+       WHEN b.brand_id IS NULL THEN 'no_brand'
+       WHEN mo.model_id IS NULL THEN 'no_model'
+       WHEN bt.body_type_id IS NULL THEN 'no_body_type'
+       WHEN g.group_id IS NULL THEN 'no_group'
+       WHEN g.group_name IS NULL OR g.group_name LIKE '%REBOQUE%' THEN 'trailer'
+       WHEN m.plate IS NULL THEN 'no_modality'
+       WHEN NOT coalesce(m.own, false) THEN 'not_own_fleet'
+       WHEN h.plate IS NULL THEN 'no_history'
+       ELSE 'not_active' END AS reason
+FROM fleet_vehicle v
+LEFT JOIN fleet_brand b ON b.brand_id = v.brand_id
+LEFT JOIN fleet_model mo ON mo.model_id = v.model_id
+LEFT JOIN fleet_body_type bt ON bt.body_type_id = v.body_type_id
+LEFT JOIN fleet_group g ON g.group_id = bt.group_id
+LEFT JOIN m ON m.plate = v.plate
+LEFT JOIN h ON h.plate = v.plate
+WHERE v.plate IS NULL OR v.plate NOT IN (SELECT plate FROM roster)
+"""
+
+REGISTRY_SNAPSHOT_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM {name}" for name in REGISTRY_TABLES)
+
+ROSTER_BY_DAY_SQL = f"""
+WITH days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '{D.FIRST_DAY}', DATE '{D.LAST_DAY}' + INTERVAL 1 DAY,
+                                                        INTERVAL 1 DAY) t(d)),
+     base AS (
+  SELECT v.plate, v.vehicle_id, h.history_id, h.changed_at, s.status
+  FROM fleet_vehicle v
+  JOIN fleet_brand b ON b.brand_id = v.brand_id
+  JOIN fleet_model m ON m.model_id = v.model_id
+  JOIN fleet_modality mo ON mo.plate = v.plate
+  JOIN fleet_body_type bt ON bt.body_type_id = v.body_type_id
+  JOIN fleet_group g ON g.group_id = bt.group_id
+  JOIN status_history h ON h.plate = v.plate
+  JOIN fleet_status s ON s.status_id = h.status_id
+  WHERE mo.modality = 'FROTA' AND v.plate IS NOT NULL AND trim(v.plate) <> ''
+    AND g.group_name IS NOT NULL AND g.group_name NOT LIKE '%REBOQUE%' AND h.changed_at IS NOT NULL)
+SELECT day, plate, status, changed_at FROM (
+  SELECT d.day, base.plate, base.status, base.changed_at,
+         row_number() OVER (PARTITION BY d.day, base.plate
+                            ORDER BY base.changed_at DESC, base.history_id DESC, base.vehicle_id DESC) AS rn
+  FROM days d JOIN base ON base.changed_at <= d.day + INTERVAL 86399 SECOND
+) WHERE rn = 1 AND coalesce(upper(status) LIKE '%ATIVO%', false)
+"""

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from fleetsync.operators import roster as R
-from fleetsync.plans import roster_jobs
+from fleetsync.plans import attempt_jobs, roster_jobs
 from fleetsync.sources.tables import Registry
 from tests.conftest import assert_same, duck_rows
 
@@ -19,6 +19,14 @@ SQL_CASES = [
     (roster_jobs.request_plan, roster_jobs.REQUEST_PLAN_SQL),
     (roster_jobs.registry_duplicate_plates, roster_jobs.REGISTRY_DUPLICATE_PLATES_SQL),
     (roster_jobs.plate_spelling_conflicts, roster_jobs.PLATE_SPELLING_CONFLICTS_SQL),
+    (attempt_jobs.requests_outside_roster, attempt_jobs.REQUESTS_OUTSIDE_ROSTER_SQL),
+    (roster_jobs.roster_changes, roster_jobs.ROSTER_CHANGES_SQL),
+    (roster_jobs.roster_exclusions, roster_jobs.ROSTER_EXCLUSIONS_SQL),
+    (roster_jobs.registry_snapshot, roster_jobs.REGISTRY_SNAPSHOT_SQL),
+    (roster_jobs.roster_by_day, roster_jobs.ROSTER_BY_DAY_SQL),
+    (attempt_jobs.month_to_date_window, attempt_jobs.MONTH_TO_DATE_WINDOW_SQL),
+    (attempt_jobs.duplicate_landings, attempt_jobs.DUPLICATE_LANDINGS_SQL),
+    (attempt_jobs.landed_attempts, attempt_jobs.LANDED_ATTEMPTS_SQL),
 ]
 
 
