@@ -140,3 +140,67 @@ def normalize(attempts):
                                  "position": pos, "data_registro": day, **metrics})
                 break
     return rows
+
+
+def accepted(attempts, lenient: bool = False):
+    """Per (run_date, plate): (result, accepted attempt dict or None, attempts_made, outcomes by attempt_id)."""
+    seen = {}
+    for a in attempts:
+        seen[a["attempt_id"]] = a
+    pairs = {}
+    for a in seen.values():
+        pairs.setdefault((a["run_date"], a["plate"]), []).append(a)
+    out = {}
+    for key, atts in pairs.items():
+        result, chosen = "exhausted", None
+        made = len({a["attempt"] for a in atts if 1 <= a["attempt"] <= 3})
+        for a in sorted(atts, key=lambda x: (x["attempt"], x["attempt_id"])):
+            if not 1 <= a["attempt"] <= 3:
+                continue
+            outcome, recs = classify(a["http_status"], a["body"], lenient)
+            if outcome in ("ok", "empty"):
+                result, chosen = outcome, dict(a, records=recs)
+                break
+        out[key] = (result, chosen, made)
+    return out
+
+
+def records_of(attempts, lenient: bool = False):
+    """Dated records of accepted ok attempts with run_date, plate, attempt_id, position, day, metrics, km alias."""
+    rows = []
+    for (run_date, plate), (result, chosen, _) in accepted(attempts, lenient).items():
+        if result != "ok":
+            continue
+        for pos, r in enumerate(chosen["records"]):
+            try:
+                got = read_record(r)
+            except Bad:
+                if lenient:
+                    continue
+                raise
+            if got is None:
+                continue
+            day, metrics, km_alias, raw_km = got
+            rows.append({"run_date": run_date, "plate": plate, "attempt_id": chosen["attempt_id"], "position": pos,
+                         "data_registro": day, **metrics, "km_alias": km_alias, "raw_km": raw_km})
+    return rows
+
+
+def problems(rec: dict):
+    """(field, alias, raw_value) of every unreadable field of a dated record."""
+    _, date_v = first_truthy(rec, DATE_KEYS)
+    if date_v is None:
+        return []
+    found = []
+    k, _ = first_truthy(rec, DATE_KEYS)
+    try:
+        to_day(as_text(date_v))
+    except Bad:
+        found.append(("date", k, as_text(date_v)))
+    for col, keys in METRICS.items():
+        k, v = first_truthy(rec, keys)
+        try:
+            to_number(v)
+        except Bad:
+            found.append((col, k, as_text(v)))
+    return found
