@@ -42,16 +42,24 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
 
 
 def checkpoint_folder(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder the cluster names for checkpoints and intermediate tables."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder and required:
-        raise RuntimeError(
-            "No shared work folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder every executor can read and write."
-        )
-    return folder
+    """The shared folder the cluster names for checkpoints and intermediate tables.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). A
+    local-mode session without one gets a private scratch folder, since all its
+    executors share one machine; a cluster session without one is an error.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder or not required:
+        return folder
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetsync-"))
+        return spark.sparkContext.getCheckpointDir()
+    raise RuntimeError(
+        "No shared work folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
+        "to a folder every executor can read and write."
+    )
 
 
 def work_folder(spark: SparkSession, job: str) -> str:
