@@ -12,7 +12,7 @@ from fleetsync.operators import merge as M
 from fleetsync.plans import roster_jobs, sync_jobs, telemetry_jobs
 from fleetsync.schemas import DAILY_FACT_COLUMNS, KEPT_COLUMNS, REFRESHED_COLUMNS
 from tests import model
-from tests.conftest import assert_same, duck
+from tests.conftest import Expected, assert_same, duck
 from tests.test_attempts import _fix, landed
 
 HISTORY_SCHEMA = ", ".join(
@@ -44,17 +44,17 @@ def expected_lww(daily: pd.DataFrame) -> pd.DataFrame:
     return daily.sort_values("position").groupby(["placa", "data_registro"], as_index=False).last()
 
 
-def pandas_upsert(target: pd.DataFrame, updates: pd.DataFrame) -> pd.DataFrame:
-    t = target.set_index(["placa", "data_registro"])
+def row_upsert(target_rows: list[dict], updates: pd.DataFrame) -> Expected:
+    """The upsert applied row by row to plain dicts (NULLs stay None)."""
+    t = {(r["placa"], r["data_registro"]): dict(r) for r in target_rows}
     for row in updates.to_dict("records"):
         key = (row["placa"], row["data_registro"])
-        if key in t.index:
+        if key in t:
             for c in REFRESHED_COLUMNS:
-                t.loc[key, c] = row[c]
+                t[key][c] = row[c]
         else:
-            t.loc[key, [c for c in DAILY_FACT_COLUMNS if c not in ("placa", "data_registro")]] = [
-                row[c] for c in DAILY_FACT_COLUMNS if c not in ("placa", "data_registro")]
-    return t.reset_index()[list(DAILY_FACT_COLUMNS)]
+            t[key] = {c: row[c] for c in DAILY_FACT_COLUMNS}
+    return Expected(DAILY_FACT_COLUMNS, [tuple(r[c] for c in DAILY_FACT_COLUMNS) for r in t.values()])
 
 
 RUN = dt.date(2024, 2, 1)
@@ -71,9 +71,8 @@ def test_daily_telemetry_and_last_write_wins(spark, request, folder):
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_sync_month_to_date(spark, request, folder):
     tables = request.getfixturevalue(folder)
-    target = pd.read_parquet(f"{tables}/telemetry_history.parquet")
-    target["data_registro"] = [pd.Timestamp(d).date() for d in target.data_registro]
-    expected = pandas_upsert(target, expected_lww(expected_daily(tables, RUN)))
+    target = [r.asDict() for r in sync_jobs.history_of(spark, tables).collect()]
+    expected = row_upsert(target, expected_lww(expected_daily(tables, RUN)))
     assert_same(sync_jobs.sync_month_to_date(spark, tables), expected)
 
 
