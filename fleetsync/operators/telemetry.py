@@ -195,9 +195,14 @@ def rescaled(records: DataFrame, threshold: float = 100000.0) -> DataFrame:
 
 
 def readable_records(parsed: DataFrame) -> DataFrame:
-    """Every record of every distinct readable attempt (200, object body, array of objects)."""
-    att = parsed.where(F.col("readable")).select(*ATTEMPT_KEYS, "records").dropDuplicates(["attempt_id"])
-    return explode_records(att)
+    """Every record of every distinct readable attempt (200, object body, array of objects).
+
+    The readable test is applied after the de-duplication: a filter there
+    cannot be pushed below the projection that reads the records, which would
+    make Spark read every body twice.
+    """
+    att = parsed.select(*ATTEMPT_KEYS, "readable", "records").dropDuplicates(["attempt_id"])
+    return explode_records(att.where(F.col("readable")).drop("readable"))
 
 
 def date_parse_audit(parsed: DataFrame) -> DataFrame:

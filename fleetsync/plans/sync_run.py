@@ -93,7 +93,8 @@ class MonthToDateSync:
         if attempt == 1:
             return roster
         parsed = A.parse_attempts(self.landed()).select("plate", "attempt", "outcome")
-        settled = parsed.where(F.col("outcome").isin(*A.TERMINAL)).select("plate")
+        settled = parsed.groupBy("plate").agg(F.max(F.col("outcome").isin(*A.TERMINAL)).alias("settled"))
+        settled = settled.where(F.col("settled")).select("plate")
         return roster.join(settled, "plate", "left_anti")
 
     def run(self) -> bool:
