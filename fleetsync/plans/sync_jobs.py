@@ -30,6 +30,28 @@ def sync_month_to_date(spark: SparkSession, tables: str, *, run_date: str = D.RU
     return M.merge_touched(history_of(spark, tables), materialize(run_updates(spark, tables, run_date)))
 
 
+def _run_span(spark: SparkSession, attempts: DataFrame, run_dates: Sequence[str] | None) -> tuple[str, str]:
+    if run_dates is not None:
+        return min(run_dates), max(run_dates)
+    bounds = attempts.agg(F.min("run_date").alias("lo"), F.max("run_date").alias("hi")).first()
+    if bounds["lo"] is None:
+        return "1970-01-02", "1970-01-02"
+    return bounds["lo"].isoformat(), bounds["hi"].isoformat()
+
+
+def run_rosters(spark: SparkSession, tables: str, run_dates: Sequence[str] | None = None) -> DataFrame:
+    """The active roster of every landed run (cutoff run date - 1), with a run_date column."""
+    attempts = attempts_of(spark, tables)
+    runs = attempts.select("run_date").distinct()
+    if run_dates is not None:
+        runs = runs.where(F.col("run_date").isin(*[F.lit(d).cast("date") for d in run_dates]))
+    first, last = _run_span(spark, attempts, run_dates)
+    day = dt.timedelta(days=1)
+    rosters = active_roster_by_day(load_registry(spark, tables), as_date(first) - day, as_date(last) - day)
+    rosters = rosters.withColumn("run_date", F.date_add("day", 1)).drop("day")
+    return rosters.join(F.broadcast(runs), "run_date", "left_semi")
+
+
 def runs_daily_rows(spark: SparkSession, tables: str, run_dates: Sequence[str] | None = None) -> DataFrame:
     """Daily rows of the given runs (all landed runs when None), with run_date and record position.
 
@@ -39,13 +61,7 @@ def runs_daily_rows(spark: SparkSession, tables: str, run_dates: Sequence[str] |
     attempts = attempts_of(spark, tables)
     if run_dates is not None:
         attempts = attempts.where(F.col("run_date").isin(*[F.lit(d).cast("date") for d in run_dates]))
-        first, last = min(run_dates), max(run_dates)
-    else:
-        bounds = attempts.agg(F.min("run_date").alias("lo"), F.max("run_date").alias("hi")).first()
-        if bounds["lo"] is None:
-            first = last = "1970-01-02"
-        else:
-            first, last = bounds["lo"].isoformat(), bounds["hi"].isoformat()
+    first, last = _run_span(spark, attempts, run_dates)
     day = dt.timedelta(days=1)
     rosters = active_roster_by_day(load_registry(spark, tables), as_date(first) - day, as_date(last) - day)
     records = T.normalize_records(A.parse_attempts(attempts))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsync.functions.calendar import window_of
+from fleetsync.functions.calendar import window_end, window_of, window_start
 from fleetsync.operators import attempts as A
 from fleetsync.operators import telemetry as T
 from fleetsync.operators.roster import active_roster
@@ -137,18 +137,46 @@ def unsynced_plates(spark: SparkSession, tables: str, *, run_date: str = D.RUN_D
     return j.select("plate", reason.alias("reason"))
 
 
-def window_coverage(spark: SparkSession, tables: str, *, run_date: str = D.RUN_DATE) -> DataFrame:
-    """Per active plate of a run, how many days of the window got a daily row, out of the window's days."""
-    start, end = window_of(run_date)
-    roster = run_roster(spark, tables, run_date).select("plate")
-    rows = run_daily_rows(spark, tables, run_date)
-    inside = rows.where(F.col("data_registro").between(F.lit(start), F.lit(end)))
-    covered = inside.groupBy(F.col("placa").alias("plate")).agg(
-        F.count_distinct("data_registro").alias("days_covered"))
-    window_days = (end - start).days + 1
-    j = roster.join(covered, "plate", "left")
-    days = F.coalesce("days_covered", F.lit(0)).cast("int")
+def window_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per landed run and active plate of its roster: days of the window that got a daily row.
+
+    Every run uses its own roster (cutoff run date - 1); coverage is the share
+    of the window's days with at least one row inside the window.
+    """
+    from fleetsync.plans.sync_jobs import run_rosters, runs_daily_rows
+
+    rosters = run_rosters(spark, tables)
+    rows = runs_daily_rows(spark, tables)
+    inside = rows.where(F.col("data_registro").between(window_start(F.col("run_date")), window_end(F.col("run_date"))))
+    covered = inside.groupBy("run_date", F.col("placa").alias("plate")).agg(
+        F.count_distinct("data_registro").cast("int").alias("days_covered"))
+    window_days = (F.datediff(window_end(F.col("run_date")), window_start(F.col("run_date"))) + 1).cast("int")
+    j = rosters.select("run_date", "plate").join(covered, ["run_date", "plate"], "left")
+    days = F.coalesce("days_covered", F.lit(0))
+    return j.select("run_date", "plate", window_days.alias("window_days"), days.alias("days_covered"),
+                    (days / window_days).alias("coverage"))
+
+
+def run_health(spark: SparkSession, tables: str) -> DataFrame:
+    """Per landed run: roster size, plates requested, accepted ok, empty, exhausted, rows and keys sent.
+
+    One row per run date of the landing, for monitoring the daily sync.
+    """
+    from fleetsync.plans.sync_jobs import run_rosters, runs_daily_rows
+
+    rosters = run_rosters(spark, tables).groupBy("run_date").agg(F.count("*").alias("active_vehicles"))
+    resolved = A.resolve_attempts(A.parse_attempts(attempts_of(spark, tables))).groupBy("run_date").agg(
+        F.count("*").alias("plates_requested"),
+        F.count(F.when(F.col("result") == "ok", True)).alias("plates_ok"),
+        F.count(F.when(F.col("result") == "empty", True)).alias("plates_empty"),
+        F.count(F.when(F.col("result") == "exhausted", True)).alias("plates_exhausted"),
+    )
+    sent = runs_daily_rows(spark, tables).groupBy("run_date").agg(
+        F.count("*").alias("rows_sent"), F.count_distinct("placa", "data_registro").alias("keys_sent"))
+    j = resolved.join(rosters, "run_date", "left").join(sent, "run_date", "left")
+    zero = F.lit(0).cast("bigint")
     return j.select(
-        "plate", F.lit(window_days).alias("window_days"), days.alias("days_covered"),
-        (days / F.lit(float(window_days))).alias("coverage"),
+        "run_date", F.coalesce("active_vehicles", zero).alias("active_vehicles"), "plates_requested", "plates_ok",
+        "plates_empty", "plates_exhausted", F.coalesce("rows_sent", zero).alias("rows_sent"),
+        F.coalesce("keys_sent", zero).alias("keys_sent"),
     )

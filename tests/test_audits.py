@@ -217,3 +217,30 @@ def test_upsert_diff_and_kept_drift(spark, sf001):
                 Expected(["placa", "data_registro", "action", "changed_columns"], diff))
     assert_same(sync_jobs.kept_column_drift(spark, sf001),
                 Expected(["placa", "data_registro", "column_name", "stored", "offered"], drift))
+
+
+@pytest.mark.parametrize("run", ["2024-01-02", "2024-02-01", "2024-03-01"])
+def test_run_health_and_coverage_agree_with_single_run_jobs(spark, sf001, run):
+    from pyspark.sql import functions as F
+
+    day = dt.date.fromisoformat(run)
+    health = telemetry_jobs.run_health(spark, sf001).where(F.col("run_date") == day).collect()
+    counts = telemetry_jobs.run_counts(spark, sf001, run_date=run).first()
+    resolved = [r["result"] for r in attempt_jobs.resolve_attempts(spark, sf001).where(F.col("run_date") == day)
+                .collect()]
+    assert len(health) == 1
+    h = health[0]
+    assert (h["active_vehicles"], h["rows_sent"], h["keys_sent"]) == tuple(counts)
+    assert (h["plates_requested"], h["plates_ok"], h["plates_empty"], h["plates_exhausted"]) == (
+        len(resolved), resolved.count("ok"), resolved.count("empty"), resolved.count("exhausted"))
+    start, end = _window(day)
+    rows = telemetry_jobs.daily_telemetry(spark, sf001, run_date=run).collect()
+    days = {}
+    for r in rows:
+        if start <= r["data_registro"] <= end:
+            days.setdefault(r["placa"], set()).add(r["data_registro"])
+    roster = [r["plate"] for r in roster_jobs.active_roster(spark, sf001, cutoff=end.isoformat()).collect()]
+    n = (end - start).days + 1
+    expected = [(day, p, n, len(days.get(p, ())), len(days.get(p, ())) / n) for p in roster]
+    got = telemetry_jobs.window_coverage(spark, sf001).where(F.col("run_date") == day)
+    assert_same(got, Expected(["run_date", "plate", "window_days", "days_covered", "coverage"], expected))
