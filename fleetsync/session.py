@@ -15,8 +15,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.speculation": "false",
-    # API bodies are small on disk but costly to parse: split files finely so
-    # every core gets a share of the JSON work.
+}
+
+# Local runs read small files: split them finely so every core gets a share
+# of the JSON work. Clusters keep Spark's split size (or lower it moderately
+# for the attempts table, whose bodies cost far more CPU than their bytes).
+LOCAL_SPLIT_CONF = {
     "spark.sql.files.maxPartitionBytes": str(2 * 1024 * 1024),
     "spark.sql.files.openCostInBytes": str(512 * 1024),
 }
@@ -32,7 +36,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **LOCAL_SPLIT_CONF}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
