@@ -25,10 +25,25 @@ def parse_json(text: Column | str) -> Column:
 
 
 def json_type(v: Column) -> Column:
-    """Type name of a VARIANT value: OBJECT<...>, ARRAY<...>, STRING, BIGINT, VOID..."""
+    """Type name of a VARIANT value: OBJECT<...>, ARRAY<...>, STRING, BIGINT, VOID...
+
+    Cheap for scalars; for containers it walks the whole value, so values
+    expected to be objects or arrays use :func:`object_first_type` or
+    :func:`array_first_type`.
+    """
     return F.schema_of_variant(v)
 
 
+def object_first_type(v: Column) -> Column:
+    """Type name of a value expected to be an object: OBJECT, found by a cast without walking it."""
+    return F.when(F.try_variant_get(v, "$", "struct<>").isNotNull(), F.lit("OBJECT")).otherwise(json_type(v))
+
+
+def array_first_type(v: Column) -> Column:
+    """Type name of a value expected to be an array: ARRAY, found by a cast without walking it."""
+    return F.when(F.try_variant_get(v, "$", "array<variant>").isNotNull(), F.lit("ARRAY")).otherwise(json_type(v))
+
+
 def is_object_type(t: Column) -> Column:
     """True when a type name is a JSON object's."""
     return F.coalesce(t.startswith("OBJECT"), F.lit(False))
@@ -66,7 +81,7 @@ def truthy_typed(v: Column, t: Column) -> Column:
         .when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
         .when(t == "STRING", F.try_variant_get(v, "$", "string") != F.lit(""))
         .when(t.startswith("ARRAY"), F.try_variant_get(v, "$[0]", "variant").isNotNull())
-        .when(t.startswith("OBJECT"), t != F.lit("OBJECT<>"))
+        .when(t.startswith("OBJECT"), F.to_json(v) != F.lit("{}"))
         .otherwise(F.coalesce(F.try_variant_get(v, "$", "double") != F.lit(0.0), F.lit(True)))
     )
     return F.coalesce(v.isNotNull() & by_type, F.lit(False))

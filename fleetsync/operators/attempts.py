@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetsync.functions.json import as_array, field, is_array_type, is_object_type, json_type, parse_json, truthy_typed
+from fleetsync.functions.json import (array_first_type, as_array, field, is_array_type, is_object_type,
+                                     object_first_type, parse_json, truthy_typed)
 from fleetsync.operators.records import read_records
 from fleetsync.schemas import ENVELOPE_KEYS, MAX_ATTEMPTS
 
@@ -42,10 +43,10 @@ def parse_attempts(attempts: DataFrame, lenient: bool = False) -> DataFrame:
     """
     status = F.col("http_status")
     df = attempts.withColumn("_body", parse_json(F.col("body")))
-    df = df.withColumn("_body_type", json_type(F.col("_body")))
+    df = df.withColumn("_body_type", object_first_type(F.col("_body")))
     keys = [(k, f"_env_{k}") for k in ENVELOPE_KEYS]
     df = df.withColumns({name: field(F.col("_body"), k) for k, name in keys})
-    df = df.withColumns({f"{name}_type": json_type(F.col(name)) for _, name in keys})
+    df = df.withColumns({f"{name}_type": array_first_type(F.col(name)) for _, name in keys})
     df = df.withColumns({f"{name}_ok": truthy_typed(F.col(name), F.col(f"{name}_type")) for _, name in keys})
     chosen = F.coalesce(*[F.when(F.col(f"{name}_ok"), F.col(name)) for _, name in keys])
     body_is_object = is_object_type(F.col("_body_type"))

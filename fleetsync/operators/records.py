@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetsync.functions.json import field, is_object_type, json_type, text_typed, truthy_typed
+from fleetsync.functions.json import field, json_type, text_typed, truthy_typed
 from fleetsync.functions.parse import day_from_text, metric_typed, rescale_distance, strip_spaces
 from fleetsync.schemas import DATE_ALIASES, METRIC_ALIASES
 
@@ -50,16 +50,17 @@ def read_records(array: Column) -> Column:
     ``bad`` (a dated record with any problem). Undated records are never checked.
     """
     raw = F.transform(array, lambda r, i: F.struct(
-        i.alias("position"), json_type(r).alias("type"), *[field(r, k).alias(_v(k)) for k in ALL_KEYS]))
+        i.alias("position"), F.try_variant_get(r, "$", "struct<>").isNotNull().alias("is_object"),
+        *[field(r, k).alias(_v(k)) for k in ALL_KEYS]))
     typed = F.transform(raw, lambda x: F.struct(
-        x["position"], x["type"], *[x[_v(k)] for k in ALL_KEYS],
+        x["position"], x["is_object"], *[x[_v(k)] for k in ALL_KEYS],
         *[json_type(x[_v(k)]).alias(_t(k)) for k in ALL_KEYS]))
     flagged = F.transform(typed, lambda x: F.struct(
-        x["position"], x["type"], *[x[_v(k)] for k in ALL_KEYS], *[x[_t(k)] for k in ALL_KEYS],
+        x["position"], x["is_object"], *[x[_v(k)] for k in ALL_KEYS], *[x[_t(k)] for k in ALL_KEYS],
         *[truthy_typed(x[_v(k)], x[_t(k)]).alias(_ok(k)) for k in ALL_KEYS]))
 
     def chosen(x: Column) -> Column:
-        cols = [x["position"], is_object_type(x["type"]).alias("is_object")]
+        cols = [x["position"], x["is_object"]]
         for g, keys in GROUPS.items():
             cols.append(F.coalesce(*[F.when(x[_ok(k)], F.lit(k)) for k in keys]).alias(f"{g}_alias"))
             cols.append(F.coalesce(*[F.when(x[_ok(k)], x[_v(k)]) for k in keys]).alias(f"{g}_value"))
