@@ -76,3 +76,27 @@ def test_one_writer_per_store():
                 pass
     with history_store.single_writer(store):
         pass
+
+
+def test_sync_run_with_an_empty_roster_sends_no_request_and_writes_nothing(spark, tiny):
+    from fleetsync.plans.sync_run import MonthToDateSync
+    from fleetsync.schemas import TABLE_SCHEMAS
+    from fleetsync.sources.tables import table
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in TABLE_SCHEMAS:
+        df = table(spark, tiny, name)
+        if name == "status_history":
+            df = df.limit(0)
+        df.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    store = os.path.join(folder, "store")
+    history_store.init_store(table(spark, tiny, "telemetry_history"), store)
+    before = history_store.read_store(spark, store).count()
+
+    def no_requests(requests):
+        raise AssertionError("no request may be sent for an empty roster")
+
+    job = MonthToDateSync(spark, folder, store, os.path.join(folder, "run"), "2024-02-01", no_requests,
+                          pause=lambda: None)
+    assert job.run() is False
+    assert history_store.read_store(spark, store).count() == before
