@@ -57,9 +57,14 @@ def merged_partitions(store_rows: DataFrame, updates: DataFrame) -> DataFrame:
 def single_writer(store: str) -> Iterator[None]:
     """Hold the store's writer lock; fails at once when another writer holds it.
 
-    The lock is a file created exclusively next to the store; it is removed on exit.
+    The lock is a file created exclusively next to the store; it is removed on
+    exit. It needs a POSIX folder shared by every writer; stores on object
+    stores or HDFS need their own writer coordination (or a table format).
     """
-    path = f"{store.rstrip('/')}.lock"
+    local = store[len("file:"):] if store.startswith("file:") else store
+    if "://" in local:
+        raise ValueError(f"{store}: the writer lock needs a local or mounted folder")
+    path = f"{local.rstrip('/')}.lock"
     try:
         fd = os.open(path, os.O_CREAT | os.O_EXCL | os.O_WRONLY)
     except FileExistsError as e:

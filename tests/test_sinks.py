@@ -76,6 +76,9 @@ def test_one_writer_per_store():
                 pass
     with history_store.single_writer(store):
         pass
+    with pytest.raises(ValueError):
+        with history_store.single_writer("s3a://bucket/history"):
+            pass
 
 
 def test_sync_run_with_an_empty_roster_sends_no_request_and_writes_nothing(spark, tiny):
