@@ -160,8 +160,7 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     filed = filed.withColumns({"least": F.min("content").over(all_of), "most": F.max("content").over(all_of), "turn": F.row_number().over(own)})
     shared = materialize(filed.where("turn > 1 OR least != most").select("doc_id", "first", "count", "turn", "symbol"))
     singles = single_windows(shared.where("turn = 1"), docs, size)
-    origin = singles.groupBy("one", "two").agg(F.min(F.struct("doc_id", "first")).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
-    singles = singles.join(origin, ["one", "two"]).where("origin.doc_id != doc_id OR origin.first != first")
+    singles = singles.withColumn("turn", F.row_number().over(Window.partitionBy("one", "two").orderBy("doc_id", "first"))).where("turn > 1")
     return shared.where("turn > 1").select("doc_id", "first", "count").union(singles.select("doc_id", "first", F.lit(1).alias("count")))
 
 
