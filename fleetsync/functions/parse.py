@@ -17,7 +17,7 @@ DAY_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 def strip_spaces(text: Column) -> Column:
     """Drop leading and trailing white space of any kind."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
 def number_from_stripped(s: Column) -> Column:

@@ -22,6 +22,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +64,9 @@ class MonthToDateSync:
         """Stages already finished by this run (earlier starts included)."""
         try:
             rows = self.spark.read.parquet(self._journal()).select("stage").collect()
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return set()
         return {r["stage"] for r in rows}
 

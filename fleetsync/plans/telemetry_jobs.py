@@ -55,8 +55,8 @@ def quarantine_bad_records(spark: SparkSession, tables: str, *, out: str | None
     folder = out or work_folder(spark, "quarantine")
     bad = T.bad_fields(A.parse_attempts(attempts_of(spark, tables)))
     bad.write.mode("overwrite").partitionBy("run_date").parquet(folder)
-    return spark.read.parquet(folder).select("attempt_id", "run_date", "plate", "position", "field", "alias",
-                                             "raw_value")
+    return spark.read.schema(bad.schema).parquet(folder).select("attempt_id", "run_date", "plate", "position", "field", "alias",
+                                                                "raw_value")
 
 
 def out_of_window_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -137,24 +137,15 @@ def unsynced_plates(spark: SparkSession, tables: str, *, run_date: str = D.RUN_D
     return j.select("plate", reason.alias("reason"))
 
 
-def window_coverage(spark: SparkSession, tables: str) -> DataFrame:
-    """Per landed run and active plate of its roster: days of the window that got a daily row.
-
-    Every run uses its own roster (cutoff run date - 1); coverage is the share
-    of the window's days with at least one row inside the window.
-    """
-    from fleetsync.plans.sync_jobs import run_rosters, runs_daily_rows
-
-    rosters = run_rosters(spark, tables)
-    rows = runs_daily_rows(spark, tables)
-    inside = rows.where(F.col("data_registro").between(window_start(F.col("run_date")), window_end(F.col("run_date"))))
-    covered = inside.groupBy("run_date", F.col("placa").alias("plate")).agg(
-        F.count_distinct("data_registro").cast("int").alias("days_covered"))
-    window_days = (F.datediff(window_end(F.col("run_date")), window_start(F.col("run_date"))) + 1).cast("int")
-    j = rosters.select("run_date", "plate").join(covered, ["run_date", "plate"], "left")
-    days = F.coalesce("days_covered", F.lit(0))
-    return j.select("run_date", "plate", window_days.alias("window_days"), days.alias("days_covered"),
-                    (days / window_days).alias("coverage"))
+def window_coverage(spark: SparkSession, tables: str, *, run_date: str = D.RUN_DATE) -> DataFrame:
+    """Per active plate of a run's roster: the days of the request window with and without a daily row."""
+    start, end = window_of(run_date)
+    rows = run_daily_rows(spark, tables, run_date).where(F.col("data_registro").between(F.lit(start), F.lit(end)))
+    reported = rows.groupBy(F.col("placa").alias("plate")).agg(F.count_distinct("data_registro").cast("int").alias("n"))
+    days = F.lit((end - start).days + 1).cast("int")
+    n = F.coalesce("n", F.lit(0))
+    return run_roster(spark, tables, run_date).select("plate").join(reported, "plate", "left").select(
+        "plate", days.alias("window_days"), n.alias("reported_days"), (days - n).alias("missing_days"))
 
 
 def run_health(spark: SparkSession, tables: str) -> DataFrame:

@@ -241,6 +241,6 @@ def test_run_health_and_coverage_agree_with_single_run_jobs(spark, sf001, run):
             days.setdefault(r["placa"], set()).add(r["data_registro"])
     roster = [r["plate"] for r in roster_jobs.active_roster(spark, sf001, cutoff=end.isoformat()).collect()]
     n = (end - start).days + 1
-    expected = [(day, p, n, len(days.get(p, ())), len(days.get(p, ())) / n) for p in roster]
-    got = telemetry_jobs.window_coverage(spark, sf001).where(F.col("run_date") == day)
-    assert_same(got, Expected(["run_date", "plate", "window_days", "days_covered", "coverage"], expected))
+    expected = [(p, n, len(days.get(p, ())), n - len(days.get(p, ()))) for p in roster]
+    got = telemetry_jobs.window_coverage(spark, sf001, run_date=run)
+    assert_same(got, Expected(["plate", "window_days", "reported_days", "missing_days"], expected))

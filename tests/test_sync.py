@@ -129,6 +129,13 @@ def test_kept_columns_follow_the_first_run_and_refreshed_the_last(spark):
     d = dt.date(2024, 1, 5)
     rows = history_rows(spark, [("A", d, "R1", "G1", 1.0), ("A", d, "R2", "G2", 2.0)])
     rows = rows.withColumn("run_date", F.when(rows.marca == "R1", dt.date(2024, 1, 6)).otherwise(dt.date(2024, 1, 7)))
-    folded = M.fold_runs(rows).collect()
+    folded = M.fold_runs(rows.withColumn("position", F.lit(0))).collect()
     assert [(r["marca"], r["grupo_veiculos"], r["km_total"]) for r in folded] == [("R2", "G1", 2.0)]
     assert set(KEPT_COLUMNS) == {"ano", "mes", "frota", "tracao", "grupo_veiculos"}
+
+
+def test_a_repeated_day_keeps_the_last_record_of_the_last_run(spark):
+    d = dt.date(2024, 1, 5)
+    rows = history_rows(spark, [("A", d, "R", "G", 10.0), ("A", d, "R", "G", 5.0)])
+    rows = rows.withColumn("run_date", F.lit(d)).withColumn("position", F.when(rows.km_total == 5.0, 1).otherwise(0))
+    assert [r["km_total"] for r in M.fold_runs(rows).collect()] == [5.0]
