@@ -149,13 +149,25 @@ def test_packing_covers_every_token_once(docs, plain):
 
 def test_chunked_encoding_equals_word_encoding_and_decodes(docs, plain):
     path = os.path.join(TOKENIZERS, sentencepiece_codec.VOCABULARY)
-    vocabulary = sentencepiece_codec.pieces(path)
-    for giant in (50, 10**9):  # the long text, 105, would take minutes by chunks
-        for r in sentencepiece_codec.encode_documents(docs.where("doc_id != 105"), path, giant).collect():
-            assert r.decoded_sha256 == hashlib.sha256(plain[r.doc_id].encode()).hexdigest()
-    text = plain[75]
-    whole = sentencepiece_codec.encode_giant(text, vocabulary)
-    assert all(sentencepiece_codec.encode_giant(text, vocabulary, n) == whole for n in (19, 40, 77))
+    by_chunks, by_words = ({r.doc_id: r for r in sentencepiece_codec.encode_documents(docs, path, giant).collect()} for giant in (0, 10**9))
+    assert by_chunks == by_words and by_words.keys() == plain.keys()
+    for i, t in plain.items():
+        assert by_words[i].decoded_sha256 == hashlib.sha256(t.encode()).hexdigest()
+
+
+def test_encoding_has_the_best_score_wherever_the_text_is_cut(plain):
+    vocabulary = sentencepiece_codec.pieces(os.path.join(TOKENIZERS, sentencepiece_codec.VOCABULARY))
+    score = {vocabulary.spelled[i].decode(): s for i, s in zip(vocabulary.ids, vocabulary.score)}
+    worth = dict(zip(vocabulary.ids.tolist(), vocabulary.score))
+    for text in (" " + plain[75][:400], " " + "a" * 300, " aé\U0001f642  x" * 20):
+        best = [0.0]
+        for end in range(1, len(text) + 1):
+            fits = [best[k] + score[text[k:end]] for k in range(max(0, end - vocabulary.longest), end) if text[k:end] in score]
+            best.append(max([best[-1] + sentencepiece_codec.BYTE_SCORE, *fits]))
+        whole = sentencepiece_codec.encode_by_chunks(text, vocabulary, 1000).tolist()
+        spelled = len(text) - len("".join(vocabulary.spelled[i].decode() for i in whole if i in worth))
+        assert sum(worth.get(i, 0.0) for i in whole) + spelled * sentencepiece_codec.BYTE_SCORE == best[-1]
+        assert all(sentencepiece_codec.encode_by_chunks(text, vocabulary, n).tolist() == whole for n in (16, 19, 77))
 
 
 def test_scores_use_exact_token_counts_and_true_probabilities(docs, plain):
