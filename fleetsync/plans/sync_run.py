@@ -13,8 +13,10 @@ Stages, each persisted under the run folder before the next starts:
 A journal table records finished stages. Started again with the same run
 date, the run skips finished stages, so its final store equals one
 uninterrupted run: no request is repeated once a plate has a terminal
-attempt, and no partition is lost or half written. An empty roster stops
-before any request; no updates skips the write.
+attempt, and no partition is lost or half written. The last stage is never
+skipped half way: unless the swap had begun, the updates are merged again into
+the store as it is then, so rows written by others meanwhile stay. An empty
+roster stops before any request; no updates skips the write.
 """
 
 from __future__ import annotations
@@ -134,15 +136,7 @@ class MonthToDateSync:
         updates = self.spark.read.schema(struct_of("telemetry_history")).parquet(updates_path)
         if "published" in self.done():
             return True
-        if updates.isEmpty():
-            self._finish("published")
-            return False
-        staging = f"{self.folder}/staged"
-        with history_store.single_writer(self.store):
-            if "staged" not in self.done():
-                history_store.stage_merge(self.spark, self.store, updates, staging)
-                self._finish("staged")
-            history_store.publish(self.spark, staging, self.store)
+        written = history_store.write_updates(self.spark, self.store, updates, f"{self.folder}/staged", self.folder,
+                                              after_staging=lambda: self._finish("staged"))
         self._finish("published")
-        return True
-
+        return written

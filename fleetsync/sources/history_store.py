@@ -9,9 +9,10 @@ writer per store at a time.
 
 from __future__ import annotations
 
-import contextlib
+import json
 import os
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,27 +54,57 @@ def merged_partitions(store_rows: DataFrame, updates: DataFrame) -> DataFrame:
     return upsert_merge(inside, updates)
 
 
-@contextlib.contextmanager
-def single_writer(store: str) -> Iterator[None]:
-    """Hold the store's writer lock; fails at once when another writer holds it.
+class WriterLock:
+    """The right of one owner to write a store, held as a file next to it.
 
-    The lock is a file created exclusively next to the store; it is removed on
-    exit. It needs a POSIX folder shared by every writer; stores on object
-    stores or HDFS need their own writer coordination (or a table format).
+    The file names its owner and, once the merged months are staged, their folder. It
+    outlives a killed process, and only the same owner can take it again: nobody else has
+    written in between, so the staged months are still right, and after a stop amid the
+    swap they may be the only copy. The file needs a POSIX folder shared by every writer;
+    object stores and HDFS need their own writer coordination (or a table format).
     """
-    local = store[len("file:"):] if store.startswith("file:") else store
-    if "://" in local:
-        raise ValueError(f"{store}: the writer lock needs a local or mounted folder")
-    path = f"{local.rstrip('/')}.lock"
-    try:
-        fd = os.open(path, os.O_CREAT | os.O_EXCL | os.O_WRONLY)
-    except FileExistsError as e:
-        raise RuntimeError(f"another writer holds {path}") from e
-    os.close(fd)
-    try:
-        yield
-    finally:
-        os.remove(path)
+
+    def __init__(self, store: str, owner: str):
+        local = store[len("file:"):] if store.startswith("file:") else store
+        if "://" in local:
+            raise ValueError(f"{store}: the writer lock needs a local or mounted folder")
+        self.path, self.owner = f"{local.rstrip('/')}.lock", owner
+
+    def _held(self) -> dict | None:
+        try:
+            with open(self.path) as file:
+                return json.loads(file.read() or "{}")
+        except FileNotFoundError:
+            return None
+
+    def _draft(self, staged: str | None) -> str:
+        draft = f"{self.path}.{uuid.uuid4().hex}"
+        with open(draft, "w") as file:
+            json.dump({"owner": self.owner, "staged": staged}, file)
+        return draft
+
+    def take(self) -> str | None:
+        """Take the lock, or fail at once when another owner has it; returns the folder this owner had staged."""
+        draft = self._draft(None)
+        try:
+            os.link(draft, self.path)
+        except FileExistsError as e:
+            held = self._held() or {}
+            if held.get("owner") != self.owner:
+                raise RuntimeError(f"another writer holds {self.path}") from e
+            return held["staged"]
+        finally:
+            os.remove(draft)
+        return None
+
+    def note_staged(self, folder: str) -> None:
+        """Record that the merged months are complete in ``folder``."""
+        os.replace(self._draft(folder), self.path)
+
+    def release(self) -> None:
+        """Give the lock back if this owner has it."""
+        if (self._held() or {}).get("owner") == self.owner:
+            os.remove(self.path)
 
 
 def stage_merge(spark: SparkSession, store: str, updates: DataFrame, staging: str) -> int:
@@ -90,14 +121,28 @@ def publish(spark: SparkSession, staging: str, store: str) -> None:
      .partitionBy(*PARTITION_COLUMNS).parquet(store))
 
 
-def write_updates(spark: SparkSession, store: str, updates: DataFrame, staging: str) -> bool:
+def write_updates(spark: SparkSession, store: str, updates: DataFrame, staging: str, owner: str | None = None,
+                  after_staging: Callable[[], None] = lambda: None) -> bool:
     """Merge ``updates`` into the store, rewriting only the touched month partitions.
 
-    Skips the write entirely (and returns False) when there are no updates.
+    Skips the write entirely (and returns False) when there are no updates. A stop before
+    the swap gives the lock back, and the next start merges into the store as it is then. A
+    stop amid the swap keeps the lock, and the next start of the same ``owner`` (by default
+    ``staging``) completes the swap.
     """
     if updates.isEmpty():
         return False
-    with single_writer(store):
-        stage_merge(spark, store, updates, staging)
-        publish(spark, staging, store)
+    lock = WriterLock(store, owner or staging)
+    staged = lock.take()
+    if staged is None:
+        try:
+            staged = f"{staging}/{uuid.uuid4().hex}"
+            stage_merge(spark, store, updates, staged)
+            after_staging()
+            lock.note_staged(staged)
+        except BaseException:
+            lock.release()
+            raise
+    publish(spark, staged, store)
+    lock.release()
     return True

@@ -70,15 +70,51 @@ def test_commits_are_bounded_and_empty_input_opens_nothing(spark):
 
 def test_one_writer_per_store():
     store = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "store")
-    with history_store.single_writer(store):
-        with pytest.raises(RuntimeError):
-            with history_store.single_writer(store):
-                pass
-    with history_store.single_writer(store):
-        pass
+    mine, other = history_store.WriterLock(store, "mine"), history_store.WriterLock(store, "other")
+    assert mine.take() is None
+    with pytest.raises(RuntimeError):
+        other.take()
+    other.release()
+    mine.note_staged("folder")
+    assert history_store.WriterLock(store, "mine").take() == "folder"
+    mine.release()
+    assert other.take() is None
     with pytest.raises(ValueError):
-        with history_store.single_writer("s3a://bucket/history"):
-            pass
+        history_store.WriterLock("s3a://bucket/history", "mine")
+
+
+def test_a_stopped_write_keeps_rows_that_others_wrote_meanwhile(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store, mine, theirs = (os.path.join(folder, name) for name in ("store", "mine", "theirs"))
+    history_store.init_store(rows(spark, 3, 1.0), store)
+
+    def stop():
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        history_store.write_updates(spark, store, rows(spark, 2, 2.0), mine, after_staging=stop)
+    assert history_store.write_updates(spark, store, rows(spark, 5, 3.0), theirs)
+    assert history_store.write_updates(spark, store, rows(spark, 2, 2.0), mine)
+    assert sorted(r.km_total for r in history_store.read_store(spark, store).collect()) == [2.0, 2.0, 3.0, 3.0, 3.0]
+
+
+def test_a_write_killed_amid_the_swap_is_completed_by_its_owner(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store, mine, theirs = (os.path.join(folder, name) for name in ("store", "mine", "theirs"))
+    history_store.init_store(rows(spark, 3, 1.0), store)
+
+    def lose_month(spark, staged, store):
+        os.rename(f"{store}/ano=2024/mes=1", f"{folder}/lost")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(history_store, "publish", lose_month)
+        with pytest.raises(KeyboardInterrupt):
+            history_store.write_updates(spark, store, rows(spark, 2, 2.0), mine)
+    with pytest.raises(RuntimeError):
+        history_store.write_updates(spark, store, rows(spark, 5, 3.0), theirs)
+    assert history_store.write_updates(spark, store, rows(spark, 2, 2.0), mine)
+    assert sorted(r.km_total for r in history_store.read_store(spark, store).collect()) == [1.0, 2.0, 2.0]
 
 
 def test_sync_run_with_an_empty_roster_sends_no_request_and_writes_nothing(spark, tiny):
