@@ -67,8 +67,3 @@ def cutoff_day_of(ts: Column) -> Column:
     """
     day = F.to_date(ts)
     return F.when(ts > end_of_day(day), F.date_add(day, 1)).otherwise(day)
-
-
-def year_month(day: Column) -> tuple[Column, Column]:
-    """Calendar year and month of a day."""
-    return F.year(day), F.month(day)

@@ -13,8 +13,6 @@ name, so that staged plans compute ``schema_of_variant`` once per value.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,16 +52,6 @@ def is_array_type(t: Column) -> Column:
     return F.coalesce(t.startswith("ARRAY"), F.lit(False))
 
 
-def is_object(v: Column) -> Column:
-    """True when the VARIANT holds a JSON object."""
-    return is_object_type(json_type(v))
-
-
-def is_array(v: Column) -> Column:
-    """True when the VARIANT holds a JSON array."""
-    return is_array_type(json_type(v))
-
-
 def field(v: Column, key: str) -> Column:
     """Value of ``key`` in a JSON object as a VARIANT; NULL when absent or not an object."""
     return F.try_variant_get(v, f"$['{key}']", "variant")
@@ -75,7 +63,7 @@ def as_array(v: Column) -> Column:
 
 
 def truthy_typed(v: Column, t: Column) -> Column:
-    """:func:`is_truthy` given the value and its type name."""
+    """Whether a value of the named type counts as given: not null, false, 0, empty text, [] or {}."""
     by_type = (
         F.when(t == "VOID", F.lit(False))
         .when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
@@ -87,29 +75,6 @@ def truthy_typed(v: Column, t: Column) -> Column:
     return F.coalesce(v.isNotNull() & by_type, F.lit(False))
 
 
-def is_truthy(v: Column) -> Column:
-    """True unless the value is missing, null, false, 0, "", [] or {}."""
-    return truthy_typed(v, json_type(v))
-
-
-def first_truthy(obj: Column, keys: Sequence[str]) -> tuple[Column, Column]:
-    """The first truthy value among ``keys`` of a JSON object, and the key it came from.
-
-    Returns ``(key, value)``; both are NULL when no key holds a truthy value.
-    Meant for a few keys at the top of a body; record fields use the staged
-    reader in :mod:`fleetsync.operators.records`.
-    """
-    values = [field(obj, k) for k in keys]
-    key = F.coalesce(*[F.when(is_truthy(v), F.lit(k)) for k, v in zip(keys, values)])
-    value = F.coalesce(*[F.when(is_truthy(v), v) for v in values])
-    return key, value
-
-
 def text_typed(v: Column, t: Column) -> Column:
     """A JSON value as text given its type: strings without quotes, anything else as compact JSON."""
     return F.when(t == "STRING", F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))
-
-
-def as_text(v: Column) -> Column:
-    """A JSON value as text: strings without quotes, anything else as compact JSON."""
-    return text_typed(v, json_type(v))

@@ -34,11 +34,6 @@ def number_from_stripped(s: Column) -> Column:
     )
 
 
-def number_from_text(text: Column) -> Column:
-    """Read text, trimmed of white space, as a double; NULL when it is not a number, NaN or Infinity."""
-    return number_from_stripped(strip_spaces(text))
-
-
 def metric_typed(v: Column, t: Column, stripped: Column) -> Column:
     """Value of a chosen metric alias as a double, given its type and (for strings) its trimmed text.
 

@@ -59,11 +59,6 @@ def exclude_substrings(df: DataFrame, col: str, terms: Sequence[str] = TRAILER_T
     return df.where(free_of(col, terms))
 
 
-def filter_cutoff(df: DataFrame, ts_col: str, end: DayLike) -> DataFrame:
-    """Keep rows at or before ``end 23:59:59``; NULL times are dropped."""
-    return df.where(F.col(ts_col) <= cutoff_bound(end))
-
-
 def active_test(col: str = "status", token: str = ACTIVE_TOKEN, match: str = "substring") -> Column:
     """Whether the upper-cased status contains the token.
 
@@ -86,11 +81,6 @@ def filter_active(df: DataFrame, col: str = "status", token: str = ACTIVE_TOKEN,
     return df.where(active_test(col, token, match))
 
 
-def with_constants(df: DataFrame, values: dict[str, object]) -> DataFrame:
-    """Add constant columns."""
-    return df.withColumns({name: F.lit(value) for name, value in values.items()})
-
-
 # ---------------------------------------------------------------- joins
 
 def join_brand_model(vehicle: DataFrame, brand: DataFrame, model: DataFrame) -> DataFrame:
@@ -163,11 +153,6 @@ def active_roster(reg: Registry, end: DayLike, match: str = "substring", token:
     return filter_active(roster_candidates(reg, end, modality_value, trailer_terms), token=token, match=match)
 
 
-def order_roster(df: DataFrame) -> DataFrame:
-    """Sort by plate, then latest status first."""
-    return df.orderBy(F.col("plate"), F.col("changed_at").desc())
-
-
 # ---------------------------------------------------------------- many cutoffs at once
 
 def status_by_day(history: DataFrame, status: DataFrame, first: DayLike, last: DayLike) -> DataFrame:
