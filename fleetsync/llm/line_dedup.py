@@ -19,12 +19,17 @@ from fleetsync.session import materialize
 SHINGLE_CHARS = 8
 PERCENT = 80
 BANDS, BAND_ROWS = 6, 3
-_SHINGLE = "(?<![^\\x20\\x09-\\x0D])(?=([^\\x20\\x09-\\x0D](?s:.){0,%d}))" % (SHINGLE_CHARS - 1)
+_SHINGLE = "(?=([^\\x20\\x09-\\x0D](?s:.){0,%d}))[^\\x20\\x09-\\x0D]+" % (SHINGLE_CHARS - 1)
 
 
 def shingles(line: Column) -> Column:
-    """The distinct shingles of a line; none when it is blank."""
-    return F.array_distinct(F.regexp_extract_all(line, F.lit(_SHINGLE), F.lit(1)))
+    """The shingles of a line, one a word; none when it is blank."""
+    return F.regexp_extract_all(line, F.lit(_SHINGLE), F.lit(1))
+
+
+def shingle_set(line: Column) -> Column:
+    """64-bit hashes of a line's distinct shingles."""
+    return F.array_distinct(F.transform(shingles(line), lambda s: F.xxhash64(s)))
 
 
 def _mark(k: int) -> int:
@@ -38,26 +43,26 @@ def document_lines(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "line_no", "line", F.xxhash64("line").alias("low"), F.xxhash64(F.lit(1), "line").alias("high"))
 
 
-def line_buckets(first: DataFrame) -> DataFrame:
-    """Band keys of each distinct line (low, high, line): low, bucket.
+def line_bands(lines: DataFrame) -> DataFrame:
+    """Band keys of each distinct line: low, bands.
 
-    The rows come grouped by (low, high), so the signature needs no further shuffle.
+    The minima are combined before the shuffle, so equal lines send one row a task and no text.
     """
-    spread = first.select("low", "high", F.explode(shingles(F.col("line"))).alias("s")).withColumn("h", F.xxhash64("s"))
+    spread = lines.select("low", "high", F.explode(shingles(F.col("line"))).alias("s")).select("low", "high", F.xxhash64("s").alias("h"))
     least = [F.min(F.expr(f"h ^ ({_mark(k)}L)")).alias(f"m{k}") for k in range(BANDS * BAND_ROWS)]
     bands = [F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)]
-    return spread.groupBy("low", "high").agg(*least).select("low", F.explode(F.array(*bands)).alias("bucket"))
+    return spread.groupBy("low", "high").agg(*least).select("low", F.array(*bands).alias("bands"))
 
 
 def similar_lines(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Verified pairs (a, b) of distinct lines, each named by its low hash."""
-    first = lines.groupBy("low", "high").agg(F.any_value("line").alias("line"))
-    buckets = materialize(line_buckets(first))
+    buckets = materialize(line_bands(lines)).select("low", F.explode("bands").alias("bucket"))
     centres = buckets.groupBy("bucket").agg(F.min("low").alias("a"), F.max("low").alias("z")).where("a < z").select("bucket", "a")
     pairs = materialize(buckets.join(centres, "bucket").where("low != a").select("a", F.col("low").alias("b")).distinct())
     named = pairs.select(F.explode(F.array("a", "b")).alias("low")).distinct()
-    texts = materialize(lines.select("low", "line").join(named, "low").dropDuplicates(["low"]).select("low", shingles(F.col("line")).alias("s")))
-    both = pairs.join(texts.select(F.col("low").alias("a"), F.col("s").alias("sa")), "a").join(texts.select(F.col("low").alias("b"), F.col("s").alias("sb")), "b")
+    sets = lines.select("low", "line").join(named, "low").dropDuplicates(["low"]).select("low", shingle_set(F.col("line")).alias("s"))
+    sets = materialize(sets)
+    both = pairs.join(sets.select(F.col("low").alias("a"), F.col("s").alias("sa")), "a").join(sets.select(F.col("low").alias("b"), F.col("s").alias("sb")), "b")
     shared = F.size(F.array_intersect("sa", "sb"))
     return both.where(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
 
