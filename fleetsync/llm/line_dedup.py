@@ -1,8 +1,7 @@
 """Fuzzy line deduplication with MinHash over character shingles, in DataFrame operations alone.
 
-Equal lines are merged first. A line's shingles are the SHINGLE_CHARS characters from the
-start of each word, so they cover the line and cost one hash a word. Each of the
-signature's values is the shingle hash nearest to one of a set of fixed marks, which is a
+Equal lines are merged first. A line's shingles are the SHINGLE_CHARS characters from every
+position, so scripts without spaces and long words count in full. Each of the signature's values is the shingle hash nearest to one of a set of fixed marks, which is a
 minimum over a random order. Lines that agree on a band share a bucket and are paired with
 its smallest member; pairs are verified on the full shingle sets and joined into
 components, of which the earliest line stays.
@@ -19,17 +18,28 @@ from fleetsync.session import materialize
 SHINGLE_CHARS = 8
 PERCENT = 80
 BANDS, BAND_ROWS = 6, 3
-_SHINGLE = "(?=([^\\x20\\x09-\\x0D](?s:.){0,%d}))[^\\x20\\x09-\\x0D]+" % (SHINGLE_CHARS - 1)
+_WIDTH = 4
 
 
-def shingles(line: Column) -> Column:
-    """The shingles of a line, one a word; none when it is blank."""
-    return F.regexp_extract_all(line, F.lit(_SHINGLE), F.lit(1))
+def wide(line: Column) -> Column:
+    """The line at _WIDTH bytes a character, so that a shingle is cut out without reading what stands before it."""
+    return F.encode(line, "UTF-32")
+
+
+def positions(chars: Column) -> Column:
+    """Where the shingles of a wide line start; a line shorter than a shingle has one of all."""
+    return F.sequence(F.lit(0), F.greatest(F.lit(0), (F.length(chars) / _WIDTH).cast("int") - SHINGLE_CHARS))
+
+
+def shingle_hash(chars: Column, position: Column) -> Column:
+    """64-bit hash of a wide line's shingle at a position."""
+    return F.xxhash64(F.substring(chars, position * _WIDTH + 1, F.lit(SHINGLE_CHARS * _WIDTH)))
 
 
 def shingle_set(line: Column) -> Column:
     """64-bit hashes of a line's distinct shingles."""
-    return F.array_distinct(F.transform(shingles(line), lambda s: F.xxhash64(s)))
+    # The outer transform widens the line once and not for each of its shingles.
+    return F.transform(F.array(wide(line)), lambda w: F.array_distinct(F.transform(positions(w), lambda i: shingle_hash(w, i))))[0]
 
 
 def _mark(k: int) -> int:
@@ -48,7 +58,8 @@ def line_bands(lines: DataFrame) -> DataFrame:
 
     The minima are combined before the shuffle, so equal lines send one row a task and no text.
     """
-    spread = lines.select("low", "high", F.explode(shingles(F.col("line"))).alias("s")).select("low", "high", F.xxhash64("s").alias("h"))
+    spread = lines.select("low", "high", wide(F.col("line")).alias("w")).select("low", "high", "w", F.explode(positions(F.col("w"))).alias("i"))
+    spread = spread.select("low", "high", shingle_hash(F.col("w"), F.col("i")).alias("h"))
     least = [F.min(F.expr(f"h ^ ({_mark(k)}L)")).alias(f"m{k}") for k in range(BANDS * BAND_ROWS)]
     bands = [F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)]
     return spread.groupBy("low", "high").agg(*least).select("low", F.array(*bands).alias("bands"))

@@ -104,6 +104,14 @@ def test_lines_keep_the_first_of_near_copies(spark):
     assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "\nmore", 3: None, 4: ""}
 
 
+def test_lines_that_differ_late_in_a_word_are_kept(spark):
+    # Made-up addresses, numbers and unspaced sentences that start alike.
+    lines = ["https://example.com/a", "https://example.com/b/c/d/e", "1234567890123", "1234567899999", "今天天气很好我们去公园散步", "今天天气很好我们在家里读书写字", "short", "shorn"]
+    rows = list(enumerate(lines))
+    got = {r.doc_id: r.keep_doc_id for r in line_dedup.duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i for i in range(len(lines))} | {90: 90, 91: 90}
+
+
 def test_fingerprints_and_edited_texts(docs, plain):
     got = {r.doc_id: r for r in fingerprints.fingerprint_documents(docs).collect()}
     order = sorted(plain, reverse=True)
