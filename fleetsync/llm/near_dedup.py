@@ -1,11 +1,11 @@
-"""Near-duplicate documents: one-permutation MinHash, banded buckets and star-shaped candidates.
+"""Near-duplicate documents: one-permutation MinHash, banded buckets and star-shaped comparisons.
 
 A document is the set of its 5-word shingles. One hash of each shingle fills a signature of
 BINS values; empty bins borrow from bins that the same hashed order assigns in every
 document (optimal densification). Documents that agree on a whole band share a bucket, and
-within a bucket each is paired only with the bucket's centres, never with all others.
-Documents with equal sets act as one. Every candidate pair is then confirmed on the full
-sets, and the links are joined into components.
+within a bucket each is compared with a few centres, and with more of them only while the
+bucket spans several components. Documents with equal sets act as one. Every pair is
+confirmed on the full sets, and the links are joined into components.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsync.llm.components import connected_components
+from fleetsync.llm.components import bucket_components
 from fleetsync.llm.text import LOWER, mix, run_hashes, slices, span_hashes, word_spans
 from fleetsync.session import materialize
 
@@ -26,7 +26,6 @@ SHINGLE_WORDS = 5
 BINS = 128
 BAND_ROWS = 4
 PERCENT = 75
-CENTRES = 3
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -90,23 +89,6 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(tasks, "doc_id long, n_shingles long, low long, high long, bands array<long>")
 
 
-def candidate_pairs(sketches: DataFrame, centres: int = CENTRES) -> DataFrame:
-    """Distinct pairs (a, b) of documents that share a bucket.
-
-    Every member is paired with the bucket's smallest id and with ``centres`` members drawn
-    by hash, so pairs grow with the members and not with their square. The drawn centres
-    differ from bucket to bucket: a document that misses a link with one centre of a large
-    group meets many others. Centres are found by aggregation before the shuffle, and the
-    join back is one that adaptive execution may split, so a bucket of any size is spread.
-    """
-    members = sketches.select("doc_id", F.explode("bands").alias("bucket"))
-    drawn = [F.min_by("doc_id", F.xxhash64("doc_id", "bucket", F.lit(k))) for k in range(centres)]
-    stars = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc_id").alias("c"), *[c.alias(f"c{k}") for k, c in enumerate(drawn)])
-    stars = stars.where("n > 1").drop("n")
-    pairs = members.join(stars, "bucket").select("doc_id", F.explode(F.array_distinct(F.array([c for c in stars.columns if c != "bucket"]))).alias("centre"))
-    return pairs.where("doc_id != centre").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
-
-
 def confirmed_links(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The pairs (a, b) whose full shingle sets share at least ``percent`` % of their union."""
 
@@ -138,10 +120,11 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     alike = sketches.where("low IS NOT NULL").groupBy("low", "high", "n_shingles").agg(F.min("doc_id").alias("first"))
     members = sketches.select("doc_id", "n_shingles", "low", "high").join(alike, ["low", "high", "n_shingles"], "left")
     firsts = sketches.join(alike.select(F.col("first").alias("doc_id")).distinct(), "doc_id")
-    pairs = materialize(candidate_pairs(firsts))
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    buckets = firsts.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    involved = buckets.join(shared, "bucket").select(F.col("id").alias("doc_id")).distinct()
     texts = materialize(docs.join(involved, "doc_id").dropDuplicates(["doc_id"]))
-    groups = connected_components(confirmed_links(pairs, texts, percent))
+    groups = bucket_components(buckets, lambda pairs: confirmed_links(pairs, texts, percent))
     found = members.join(groups.select(F.col("id").alias("first"), "component"), "first", "left")
     component = F.coalesce("component", "first", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))

@@ -15,7 +15,7 @@ import corpus_pipeline
 from fleetsync.llm import (
     exact_dedup, fingerprints, language_id, line_dedup, lm_scoring, near_dedup, packing, sentencepiece_codec, substring_dedup, url_filter,
 )
-from fleetsync.llm.components import connected_components
+from fleetsync.llm.components import bucket_components, connected_components
 from fleetsync.llm.text import word_spans
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, low long, bucket string"
@@ -97,6 +97,16 @@ def test_components_follow_long_chains(spark):
     assert got == {k: 0 for k in range(41)} | {90: 90, 100: 90}
 
 
+def test_large_buckets_lose_no_link(spark):
+    rng = random.Random(8)
+    say = lambda: " ".join("".join(rng.choices("aeinorst", k=6)) for _ in range(40))
+    texts = [say() for _ in range(60)]
+    docs = spark.createDataFrame([(i, texts[i % 60] + " end" * (i // 60)) for i in range(120)], "doc_id long, text string")
+    one_bucket = docs.select(F.col("doc_id").alias("id"), F.lit(1).alias("bucket"))
+    got = bucket_components(one_bucket, lambda pairs: near_dedup.confirmed_links(pairs, docs)).collect()
+    assert {r.id: r.component for r in got} == {i: i % 60 for i in range(120)}
+
+
 def test_lines_keep_the_first_of_near_copies(spark):
     line = "one fairly long line about nothing in particular that someone wrote here and there today"
     rows = [(1, f"{line}\nother words stand alone"), (2, f"{line} too\n\nmore"), (3, None), (4, line)]
