@@ -1,10 +1,11 @@
 """Fuzzy line deduplication with MinHash over character shingles, in DataFrame operations alone.
 
 Equal lines are merged first. A line's shingles are the SHINGLE_CHARS characters from every
-position, so scripts without spaces and long words count in full. Each of the signature's values is the shingle hash nearest to one of a set of fixed marks, which is a
-minimum over a random order. Lines that agree on a band share a bucket and are paired with
-its smallest member; pairs are verified on the full shingle sets and joined into
-components, of which the earliest line stays.
+position, so scripts without spaces and long words count in full. Each of the signature's
+values is the shingle hash nearest to one of a set of fixed marks, which is a minimum over a
+random order. Lines that agree on a band share a bucket and are compared with a few of its
+members, and with more while the bucket spans several components. Pairs are verified on the
+full shingle sets, and of each component the earliest line stays.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsync.llm.components import connected_components
+from fleetsync.llm.components import bucket_components
 from fleetsync.session import materialize
 
 SHINGLE_CHARS = 8
@@ -66,16 +67,20 @@ def line_bands(lines: DataFrame) -> DataFrame:
 
 
 def similar_lines(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Verified pairs (a, b) of distinct lines, each named by its low hash."""
-    buckets = materialize(line_bands(lines)).select("low", F.explode("bands").alias("bucket"))
-    centres = buckets.groupBy("bucket").agg(F.min("low").alias("a"), F.max("low").alias("z")).where("a < z").select("bucket", "a")
-    pairs = materialize(buckets.join(centres, "bucket").where("low != a").select("a", F.col("low").alias("b")).distinct())
-    named = pairs.select(F.explode(F.array("a", "b")).alias("low")).distinct()
-    sets = lines.select("low", "line").join(named, "low").dropDuplicates(["low"]).select("low", shingle_set(F.col("line")).alias("s"))
-    sets = materialize(sets)
-    both = pairs.join(sets.select(F.col("low").alias("a"), F.col("s").alias("sa")), "a").join(sets.select(F.col("low").alias("b"), F.col("s").alias("sb")), "b")
-    shared = F.size(F.array_intersect("sa", "sb"))
-    return both.where(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
+    """Columns id and component of the distinct lines that are linked, each named by its low hash."""
+    buckets = materialize(line_bands(lines)).select(F.col("low").alias("id"), F.explode("bands").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    named = buckets.join(shared, "bucket").select(F.col("id").alias("low")).distinct()
+    texts = materialize(lines.select("low", "line").join(named, "low").dropDuplicates(["low"]))
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        involved = pairs.select(F.explode(F.array("a", "b")).alias("low")).distinct()
+        sets = materialize(texts.join(involved, "low").select("low", shingle_set(F.col("line")).alias("s")))
+        both = pairs.join(sets.select(F.col("low").alias("a"), F.col("s").alias("sa")), "a").join(sets.select(F.col("low").alias("b"), F.col("s").alias("sb")), "b")
+        shared = F.size(F.array_intersect("sa", "sb"))
+        return both.where(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
+
+    return bucket_components(buckets, confirm)
 
 
 def duplicate_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -88,7 +93,7 @@ def duplicate_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     lines = document_lines(docs.select("doc_id", "text"))
     filled = lines.where(F.col("line").rlike("[^\\x20\\x09-\\x0D]"))
-    groups = connected_components(similar_lines(filled, percent))
+    groups = similar_lines(filled, percent)
     places = lines.select("doc_id", "line_no", "low", "high", F.col("line").rlike("[^\\x20\\x09-\\x0D]").alias("filled"))
     first = places.where("filled").groupBy("low", "high").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
     first = materialize(first.join(groups.withColumnRenamed("id", "low"), "low", "left"))

@@ -117,11 +117,24 @@ def test_lines_keep_the_first_of_near_copies(spark):
 def test_lines_that_differ_late_in_a_word_are_kept(spark):
     # Made-up addresses, numbers and unspaced sentences that start alike.
     lines = ["https://example.com/a", "https://example.com/b/c/d/e", "1234567890123", "1234567899999", "今天天气很好我们去公园散步", "今天天气很好我们在家里读书写字", "short", "shorn"]
-    rows = list(enumerate(lines))
+    rows = [*enumerate(lines), (90, "x今天天气很好我们去公园散步吧然后回家吃饭看书睡觉"), (91, "今天天气很好我们去公园散步吧然后回家吃饭看书睡觉")]
     got = {r.doc_id: r.keep_doc_id for r in line_dedup.duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {i: i for i in range(len(lines))} | {90: 90, 91: 90}
 
 
+def family() -> list[tuple[int, str]]:
+    """Made-up variants of one line: six for each place, near copies only if the same word was replaced."""
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+    base = [word() for _ in range(20)]
+    return [(6 * (at - 3) + k, " ".join([*base[:at], word(), *base[at + 1 :]])) for at in range(3, 17) for k in range(6)]
+
+
+def test_lines_are_linked_past_unlike_members_of_their_buckets(spark):
+    got = line_dedup.duplicate_lines(spark.createDataFrame(family(), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.keep_doc_id for r in got} == {i: i - i % 6 for i in range(84)}
+
+
 def test_fingerprints_and_edited_texts(docs, plain):
     got = {r.doc_id: r for r in fingerprints.fingerprint_documents(docs).collect()}
     order = sorted(plain, reverse=True)
