@@ -197,7 +197,7 @@ def _count_windows(cut: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(span_hashes(data, begin, half).view(np.int64)), pa.array(span_hashes(data, half, begin + length).view(np.int64)),
                                                   batch.column("doc").take(own), batch.column("mark").take(own), pa.array(start, pa.int32())], ["left", "right", "doc", "mark", "start"])
 
-    windows = materialize(cut.mapInArrow(tasks, "left long, right long, doc long, mark int, start int"))
+    windows = cut.mapInArrow(tasks, "left long, right long, doc long, mark int, start int")
     often = windows.groupBy("left", "right").count().where("count > 1").select("left", "right")
     return windows.join(often, ["left", "right"]).select(*TEXT, "start", (F.col("start") + length).alias("end"))
 
