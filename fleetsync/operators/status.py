@@ -68,6 +68,22 @@ def trips(intervals: DataFrame, on_trip: str = ON_TRIP_STATUS) -> DataFrame:
     ).withColumn("minutes", minutes_between("started_at", "ended_at"))
 
 
+def hours_by_month(intervals: DataFrame, until: str) -> DataFrame:
+    """Hours each plate spent in each status per calendar month: plate, month, status, hours.
+
+    Intervals are split at the month boundaries they cross. An open interval ends at ``until``,
+    and time from that moment on never counts. Rows without a label are one status of their own.
+    """
+    cut = F.lit(until).cast("timestamp_ntz")
+    rows = intervals.select("plate", "status", "valid_from", F.least(F.coalesce("valid_to", cut), cut).alias("end")).where("valid_from < end")
+    months = F.sequence(F.trunc("valid_from", "MM"), F.trunc("end", "MM"), F.expr("INTERVAL 1 MONTH"))
+    parts = rows.withColumn("month", F.explode(months))
+    start = F.greatest("valid_from", F.col("month").cast("timestamp_ntz"))
+    end = F.least("end", F.add_months("month", 1).cast("timestamp_ntz"))
+    parts = parts.select("plate", "month", "status", F.timestamp_diff("MICROSECOND", start, end).alias("time")).where("time > 0")
+    return parts.groupBy("plate", "month", "status").agg((F.sum("time") / 3_600_000_000).alias("hours"))
+
+
 def latest_per_day(history: DataFrame, status: DataFrame) -> DataFrame:
     """Latest known-status row per (plate, calendar day of its time)."""
     h = history.where(F.col("plate").isNotNull() & F.col("changed_at").isNotNull())

@@ -32,8 +32,8 @@ def normalize_records(parsed: DataFrame, lenient: bool = False) -> DataFrame:
     """Day rows of every dated record of every accepted ``ok`` attempt.
 
     Columns: run_date, plate, attempt_id, position, data_registro, the six
-    metrics, and ``km_alias``/``raw_km`` (distance key and value before the
-    metres rescale). With ``lenient=True`` bad records are dropped one by one.
+    metrics, ``km_alias``/``raw_km`` (distance key and value before the
+    metres rescale) and ``date_alias`` (the key that gave the day). With ``lenient=True`` bad records are dropped one by one.
     """
     ok = accepted_attempts(parsed).where(F.col("outcome") == "ok")
     rows = explode_records(ok).where(F.col("dated"))
@@ -48,6 +48,7 @@ def normalize_records(parsed: DataFrame, lenient: bool = False) -> DataFrame:
         *METRIC_COLUMNS,
         "km_alias",
         "raw_km",
+        "date_alias",
     )
 
 
@@ -160,6 +161,22 @@ def first_reports(records: DataFrame) -> DataFrame:
     return g.select("plate", "data_registro", "first_run", lag.alias("lag_days"), "runs")
 
 
+def lag_by_vendor(records: DataFrame) -> DataFrame:
+    """Per vendor, how many days passed between a plate-day and the run that first reported it.
+
+    Devices of a vendor date their records under the same key, which stands for the vendor
+    here. It is taken from the last record of the day in the first run that reported it, so
+    every plate-day counts once. ``share_by_then`` adds up the vendor's shares to this lag.
+    """
+    first = F.min(F.struct("run_date", (-F.col("position")).alias("before"), "date_alias")).alias("f")
+    days = inside_window(records).groupBy("plate", "data_registro").agg(first)
+    lag = (F.datediff("f.run_date", "data_registro") - 1).cast("int")
+    counts = days.groupBy(F.col("f.date_alias").alias("vendor"), lag.alias("lag_days")).agg(F.count("*").alias("plate_days"))
+    vendor = Window.partitionBy("vendor")
+    total, so_far = F.sum("plate_days").over(vendor), F.sum("plate_days").over(vendor.orderBy("lag_days"))
+    return counts.select("vendor", "lag_days", "plate_days", (F.col("plate_days") / total).alias("share"), (so_far / total).alias("share_by_then"))
+
+
 def restatements(records: DataFrame) -> DataFrame:
     """Runs whose reported distance or fuel for a day differs from the previous run reporting it.
 

@@ -10,3 +10,4 @@ NEXT_MONTH_END = "2024-02-29"
 FIRST_DAY = "2024-01-01"
 LAST_DAY = "2024-02-29"
 BACKFILL_RUN_DATES = ("2024-02-01", "2024-03-01")
+STATUS_END = "2024-03-01 00:00:00"

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fleetsync.functions.parse import positive
+from fleetsync.operators.history import fuel_outliers, mend_metres
 from fleetsync.schemas import METRIC_COLUMNS
+from fleetsync.session import work_folder
 from fleetsync.sources.tables import table
 
 
@@ -264,6 +266,41 @@ def odometer_distance_mismatch(spark: SparkSession, tables: str, *, slack_km: fl
     return s.where(off).select("placa", "data_registro", "delta", "km_total")
 
 
+_USABLE_SQL = "{0} > 0 AND {0} < 'infinity'::DOUBLE AND lower(CAST({0} AS VARCHAR)) NOT LIKE '%nan'"
+
+FUEL_ANOMALIES_SQL = f"""
+WITH d AS (SELECT placa, data_registro, consumo_total / km_total AS fuel_per_km FROM telemetry_history
+           WHERE {_USABLE_SQL.format("km_total")} AND {_USABLE_SQL.format("consumo_total")}),
+     b AS (SELECT d.placa, d.data_registro, d.fuel_per_km, median(p.fuel_per_km) AS baseline, CAST(count(*) AS INTEGER) AS baseline_days
+           FROM d JOIN d p ON p.placa = d.placa AND d.data_registro - p.data_registro BETWEEN 1 AND 30 GROUP BY ALL)
+SELECT *, CASE WHEN fuel_per_km > 2 * baseline THEN 'high' ELSE 'low' END AS direction
+FROM b WHERE fuel_per_km > 2 * baseline OR fuel_per_km < baseline / 2
+"""
+
+
+def fuel_anomalies(spark: SparkSession, tables: str, *, days: int = 30, factor: float = 2.0) -> DataFrame:
+    """Days whose fuel per km departs from the vehicle's own median of the last ``days`` days by more than ``factor``."""
+    return fuel_outliers(_history(spark, tables), days, factor)
+
+
+REPAIR_DISTANCE_UNITS_SQL = f"""
+WITH r AS (SELECT *, CASE WHEN {_USABLE_SQL.format("odometro")} THEN odometro END AS reading FROM telemetry_history),
+     a AS (SELECT *, reading - (SELECT max_by(e.reading, e.data_registro) FROM r e WHERE e.placa = r.placa AND e.data_registro < r.data_registro
+                                AND e.reading IS NOT NULL) AS advance FROM r)
+SELECT origem, ano, mes, data_registro, frota, placa, marca, modelo, tracao, grupo_veiculos, nota_geral,
+       CASE WHEN advance > 0 AND km_total > 0 AND lower(CAST(km_total AS VARCHAR)) NOT LIKE '%nan'
+                 AND abs(km_total / 1000 - advance) < abs(km_total - advance) THEN km_total / 1000 ELSE km_total END AS km_total,
+       velocidade_media, consumo_total, media_computador_bordo, odometro FROM a
+"""
+
+
+def repair_distance_units(spark: SparkSession, tables: str, *, out: str | None = None) -> DataFrame:
+    """Write the history with distances left in metres mended by the odometer, and return it from there."""
+    folder, history = out or work_folder(spark, "repair_distance_units"), _history(spark, tables)
+    mend_metres(history).write.mode("overwrite").parquet(folder)
+    return spark.read.schema(history.schema).parquet(folder)
+
+
 HISTORY_INTEGRITY_SQL = """
 WITH h AS (SELECT *, count(*) OVER (PARTITION BY placa, data_registro) AS n FROM telemetry_history)
 SELECT placa, data_registro, 'ano_mes' AS rule FROM h

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetsync.operators import status as S
+from fleetsync.plans import defaults as D
 from fleetsync.sources.tables import load_registry, table
 
 
@@ -20,6 +21,12 @@ def trip_sessions(spark: SparkSession, tables: str) -> DataFrame:
     return S.trips(S.status_intervals(reg.status_history, reg.status))
 
 
+def status_hours_by_month(spark: SparkSession, tables: str, *, until: str = D.STATUS_END) -> DataFrame:
+    """Hours each vehicle spent in each status per calendar month, for availability and workshop downtime."""
+    reg = load_registry(spark, tables)
+    return S.hours_by_month(S.status_intervals(reg.status_history, reg.status), until)
+
+
 def status_as_of_day(spark: SparkSession, tables: str) -> DataFrame:
     """The vehicle's known status at the end of every stored telemetry day."""
     reg = load_registry(spark, tables)
@@ -46,6 +53,15 @@ SELECT history_id, plate, valid_from AS started_at, valid_to AS ended_at,
 FROM ({STATUS_INTERVALS_SQL}) WHERE status = 'Ativo em viagem'
 """
 
+STATUS_HOURS_BY_MONTH_SQL = f"""
+WITH i AS (SELECT plate, status, valid_from, least(coalesce(valid_to, TIMESTAMP '{D.STATUS_END}'), TIMESTAMP '{D.STATUS_END}') AS until
+           FROM ({STATUS_INTERVALS_SQL})),
+     m AS (SELECT CAST(d AS DATE) AS month, d AS first, d + INTERVAL 1 MONTH AS next
+           FROM range(TIMESTAMP '2000-01-01', TIMESTAMP '{D.STATUS_END}', INTERVAL 1 MONTH) t(d))
+SELECT plate, month, status, sum(date_diff('microsecond', greatest(valid_from, first), least(until, next))) / 3600000000.0 AS hours
+FROM i JOIN m ON valid_from < next AND until > first WHERE valid_from < until GROUP BY ALL
+"""
+
 STATUS_AS_OF_DAY_SQL = """
 SELECT t.placa, t.data_registro, s.status_id, s.status
 FROM telemetry_history t

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from fleetsync.functions.calendar import as_date
 from fleetsync.operators import attempts as A
+from fleetsync.operators import history as H
 from fleetsync.operators import merge as M
 from fleetsync.operators import telemetry as T
 from fleetsync.operators.roster import active_roster_by_day
 from fleetsync.plans import defaults as D
 from fleetsync.plans.attempt_jobs import attempts_of
-from fleetsync.plans.telemetry_jobs import run_updates
+from fleetsync.plans.telemetry_jobs import records_of, run_updates
 from fleetsync.session import materialize
 from fleetsync.sources.tables import load_registry, table
 
@@ -52,11 +53,13 @@ def run_rosters(spark: SparkSession, tables: str, run_dates: Sequence[str] | Non
     return rosters.join(F.broadcast(runs), "run_date", "left_semi")
 
 
-def runs_daily_rows(spark: SparkSession, tables: str, run_dates: Sequence[str] | None = None) -> DataFrame:
+def runs_daily_rows(spark: SparkSession, tables: str, run_dates: Sequence[str] | None = None,
+                    records: DataFrame | None = None) -> DataFrame:
     """Daily rows of the given runs (all landed runs when None), with run_date and record position.
 
     Each run meets the roster of its own cutoff (run date - 1), computed for all
-    cutoffs in one pass, and only its own attempts.
+    cutoffs in one pass, and only its own attempts. ``records`` are the runs' normalised
+    records, if the caller has them already.
     """
     attempts = attempts_of(spark, tables)
     if run_dates is not None:
@@ -64,7 +67,7 @@ def runs_daily_rows(spark: SparkSession, tables: str, run_dates: Sequence[str] |
     first, last = _run_span(spark, attempts, run_dates)
     day = dt.timedelta(days=1)
     rosters = active_roster_by_day(load_registry(spark, tables), as_date(first) - day, as_date(last) - day)
-    records = T.normalize_records(A.parse_attempts(attempts))
+    records = records or T.normalize_records(A.parse_attempts(attempts))
     return T.daily_rows(records, rosters, on_day=True, keep=("run_date", "position"))
 
 
@@ -78,6 +81,19 @@ def replay_runs(spark: SparkSession, tables: str) -> DataFrame:
     return M.merge_touched(history_of(spark, tables), materialize(runs_updates(spark, tables)))
 
 
+def reconcile_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Days on which the synced history and the API's last word differ: never stored, or left stale."""
+    records = materialize(records_of(spark, tables).select(*T.RECORD_COLUMNS))
+    updates = materialize(M.fold_runs(runs_daily_rows(spark, tables, records=records)))
+    return H.unreflected(H.last_words(records), M.merge_touched(history_of(spark, tables), updates))
+
+
+def fleet_utilization(spark: SparkSession, tables: str, *, first: str = D.FIRST_DAY, last: str = D.LAST_DAY) -> DataFrame:
+    """Per month and vehicle group, how many available vehicle-days were driven, idle or silent."""
+    rosters = active_roster_by_day(load_registry(spark, tables), first, last)
+    return H.utilization(rosters, replay_runs(spark, tables))
+
+
 def backfill_months(spark: SparkSession, tables: str, *,
                     run_dates: Sequence[str] = D.BACKFILL_RUN_DATES) -> DataFrame:
     """Closed months re-synced from the runs made on the first of the following month, in calendar order."""

@@ -3,38 +3,32 @@
 Stages, each persisted under the run folder before the next starts:
 
 1. ``roster``: the active roster at the end of the window;
-2. ``round_1..3``: request rounds, each landing every answer it got; a plate
-   is asked again only while it has no terminal attempt, and a round after a
-   failed (not merely HTTP-error) attempt waits ``pause`` first;
+2. ``round_1..3``: request rounds (:mod:`fleetsync.plans.request_rounds`);
 3. ``updates``: the accepted records normalised, idle days dropped, last
    record per plate and day;
-4. ``staged``: the merged month partitions, then swapped into the store.
+4. ``staged``: the merged months, then ``published``: committed to the store.
 
 A journal table records finished stages. Started again with the same run
 date, the run skips finished stages, so its final store equals one
 uninterrupted run: no request is repeated once a plate has a terminal
-attempt, and no partition is lost or half written. The last stage is never
-skipped half way: unless the swap had begun, the updates are merged again into
-the store as it is then, so rows written by others meanwhile stay. An empty
-roster stops before any request; no updates skips the write.
+attempt, and no month is lost or half written. A stop around the commit is
+harmless, because applying a run twice changes nothing. An empty roster stops
+before any request; no updates skips the write.
 """
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from fleetsync.functions.calendar import window_of
-from fleetsync.operators import attempts as A
 from fleetsync.operators import telemetry as T
 from fleetsync.operators.roster import active_roster
+from fleetsync.plans.request_rounds import Journal, RequestRounds, one_second
 from fleetsync.schemas import DAILY_FACT_COLUMNS, MAX_ATTEMPTS, struct_of
-from fleetsync.sources import history_store
-from fleetsync.sources.requests import Transport, request_rows
+from fleetsync.sources.history_store import HistoryStore
+from fleetsync.sources.requests import Transport
 from fleetsync.sources.tables import load_registry
 
 
@@ -43,100 +37,34 @@ class StopRequested(Exception):
 
 
 class MonthToDateSync:
-    """One run of the month-to-date sync into a partitioned history store."""
+    """One run of the month-to-date sync into a shared history store."""
 
     def __init__(self, spark: SparkSession, tables: str, store: str, run_folder: str, run_date: str,
-                 transport: Transport, max_attempts: int = MAX_ATTEMPTS,
-                 pause: Callable[[], None] = lambda: time.sleep(1.0),
+                 transport: Transport, max_attempts: int = MAX_ATTEMPTS, pause: Callable[[], None] = one_second,
                  after_stage: Callable[[str], None] = lambda stage: None):
-        self.spark, self.tables, self.store = spark, tables, store
-        self.folder, self.run_date = run_folder.rstrip("/"), run_date
-        self.transport, self.max_attempts = transport, max_attempts
-        self.pause, self.after_stage = pause, after_stage
-        start, end = window_of(run_date)
-        self.cutoff = end
-        self.window = (f"{start.isoformat()} 00:00:00", f"{end.isoformat()} 23:59:59")
-
-    # -------------------------------------------------------------- journal
-
-    def _journal(self) -> str:
-        return f"{self.folder}/journal"
-
-    def done(self) -> set[str]:
-        """Stages already finished by this run (earlier starts included)."""
-        try:
-            rows = self.spark.read.parquet(self._journal()).select("stage").collect()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return set()
-        return {r["stage"] for r in rows}
-
-    def _finish(self, stage: str) -> None:
-        self.spark.createDataFrame([(stage,)], "stage string").write.mode("append").parquet(self._journal())
-        self.after_stage(stage)
-
-    # -------------------------------------------------------------- stages
-
-    def _roster_path(self) -> str:
-        return f"{self.folder}/roster"
-
-    def _round_path(self, n: int) -> str:
-        return f"{self.folder}/landing/round_{n}"
-
-    def landed(self) -> DataFrame:
-        """Every attempt landed by the finished rounds of this run."""
-        finished = sorted(int(s.split("_")[1]) for s in self.done() if s.startswith("round_"))
-        schema = struct_of("stats_attempts")
-        if not finished:
-            return self.spark.createDataFrame([], schema)
-        paths = [self._round_path(n) for n in finished]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _pending(self, attempt: int) -> DataFrame:
-        roster = self.spark.read.parquet(self._roster_path()).select("plate")
-        if attempt == 1:
-            return roster
-        parsed = A.parse_attempts(self.landed()).select("plate", "attempt", "outcome")
-        settled = parsed.groupBy("plate").agg(F.max(F.col("outcome").isin(*A.TERMINAL)).alias("settled"))
-        settled = settled.where(F.col("settled")).select("plate")
-        return roster.join(settled, "plate", "left_anti")
+        self.spark, self.tables, self.store, self.run_date = spark, tables, store, run_date
+        self.folder = run_folder.rstrip("/")
+        self.journal = Journal(spark, self.folder, after_stage)
+        self.rounds = RequestRounds(spark, self.folder, run_date, transport, self.journal, max_attempts, pause)
 
     def run(self) -> bool:
         """Run or resume the sync. Returns True when the store was written."""
-        done = self.done()
+        done, roster_path, updates_path = self.journal.done(), f"{self.folder}/roster", f"{self.folder}/updates"
         if "roster" not in done:
-            roster = active_roster(load_registry(self.spark, self.tables), self.cutoff)
-            roster.write.mode("overwrite").parquet(self._roster_path())
-            self._finish("roster")
-        if self.spark.read.parquet(self._roster_path()).isEmpty():
+            roster = active_roster(load_registry(self.spark, self.tables), window_of(self.run_date)[1])
+            roster.write.mode("overwrite").parquet(roster_path)
+            self.journal.finish("roster")
+        roster = self.spark.read.parquet(roster_path)
+        if roster.isEmpty():
             return False
-        for n in range(1, self.max_attempts + 1):
-            if f"round_{n}" in self.done():
-                continue
-            pending = self._pending(n)
-            if pending.isEmpty():
-                break
-            if n > 1:
-                previous = A.parse_attempts(self.spark.read.schema(struct_of("stats_attempts"))
-                                            .parquet(self._round_path(n - 1)))
-                if not previous.where(F.col("outcome") == "failed").isEmpty():
-                    self.pause()
-            requests = request_rows(pending, self.run_date, n, *self.window)
-            self.transport(requests).select(*struct_of("stats_attempts").fieldNames()) \
-                .write.mode("overwrite").parquet(self._round_path(n))
-            self._finish(f"round_{n}")
-        updates_path = f"{self.folder}/updates"
-        if "updates" not in self.done():
-            roster = self.spark.read.parquet(self._roster_path())
-            records = T.normalize_records(A.parse_attempts(self.landed()))
-            rows = T.daily_rows(records, roster, keep=("position",))
+        if "updates" not in done:
+            self.rounds.run(roster)
+            rows = T.daily_rows(T.normalize_records(self.rounds.parsed()), roster, keep=("position",))
             T.last_write_wins(rows).select(*DAILY_FACT_COLUMNS).write.mode("overwrite").parquet(updates_path)
-            self._finish("updates")
-        updates = self.spark.read.schema(struct_of("telemetry_history")).parquet(updates_path)
-        if "published" in self.done():
+            self.journal.finish("updates")
+        if "published" in done:
             return True
-        written = history_store.write_updates(self.spark, self.store, updates, f"{self.folder}/staged", self.folder,
-                                              after_staging=lambda: self._finish("staged"))
-        self._finish("published")
+        updates = self.spark.read.schema(struct_of("telemetry_history")).parquet(updates_path)
+        written = HistoryStore(self.spark, self.store).merge(updates, self.run_date, lambda: self.journal.finish("staged"))
+        self.journal.finish("published")
         return written

@@ -74,6 +74,11 @@ def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
     return T.first_reports(records_of(spark, tables))
 
 
+def sync_lag_by_vendor(spark: SparkSession, tables: str) -> DataFrame:
+    """Per device vendor, the distribution of days until a run first reported a plate-day."""
+    return T.lag_by_vendor(records_of(spark, tables))
+
+
 def restatement_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Days whose distance or fuel changed between consecutive runs reporting them."""
     return T.restatements(records_of(spark, tables))

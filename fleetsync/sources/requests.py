@@ -33,13 +33,16 @@ def attempt_key() -> F.Column:
 
 
 def replay_transport(landed: DataFrame) -> Transport:
-    """Answer requests from already landed attempts; a request never landed reads as a transport error."""
-    answers = landed.select("run_date", "plate", "attempt", "attempt_id", "requested_at", "http_status", "body")
+    """Answer requests from already landed attempts; a request never landed reads as a transport error.
+
+    Of several landed answers to one request, the one with the lowest attempt id counts.
+    """
+    keys = ["run_date", "plate", "attempt"]
+    first = F.min(F.struct("attempt_id", "requested_at", "http_status", "body")).alias("answer")
+    answers = landed.groupBy(*keys).agg(first).select(*keys, "answer.*")
 
     def send(requests: DataFrame) -> DataFrame:
-        j = requests.join(answers.dropDuplicates(["run_date", "plate", "attempt"]), ["run_date", "plate", "attempt"],
-                          "left")
-        return j.select(
+        return requests.join(answers, keys, "left").select(
             F.coalesce("attempt_id", attempt_key()).alias("attempt_id"), "run_date", "plate", "window_start",
             "window_end", "attempt", F.coalesce("requested_at", F.localtimestamp()).alias("requested_at"),
             "http_status", "body",

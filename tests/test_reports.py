@@ -22,8 +22,11 @@ SQL_CASES = [
     (H.idle_fuel_days, H.IDLE_FUEL_DAYS_SQL),
     (H.odometer_distance_mismatch, H.ODOMETER_DISTANCE_MISMATCH_SQL),
     (H.history_integrity, H.HISTORY_INTEGRITY_SQL),
+    (H.fuel_anomalies, H.FUEL_ANOMALIES_SQL),
+    (H.repair_distance_units, H.REPAIR_DISTANCE_UNITS_SQL),
     (S.status_intervals, S.STATUS_INTERVALS_SQL),
     (S.trip_sessions, S.TRIP_SESSIONS_SQL),
+    (S.status_hours_by_month, S.STATUS_HOURS_BY_MONTH_SQL),
     (S.status_as_of_day, S.STATUS_AS_OF_DAY_SQL),
     (S.busiest_status_days, S.BUSIEST_STATUS_DAYS_SQL),
 ]

@@ -1,4 +1,4 @@
-"""The database sink's commit batching and empty-input rule, and the history store's writer lock."""
+"""The database sink's commit batching and empty-input rule, and the history store's writers."""
 
 from __future__ import annotations
 
@@ -6,10 +6,13 @@ import datetime as dt
 import os
 import sqlite3
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
-from fleetsync.sources import database, history_store
+from fleetsync.sources import database
+from fleetsync.sources.history_store import HistoryStore, SharedFiles
 from tests.test_sync import HISTORY_SCHEMA
 
 DDL = ("CREATE TABLE h (origem TEXT, ano INTEGER, mes INTEGER, data_registro TEXT, frota TEXT, placa TEXT, "
@@ -68,53 +71,67 @@ def test_commits_are_bounded_and_empty_input_opens_nothing(spark):
     conn.close()
 
 
-def test_one_writer_per_store():
-    store = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "store")
-    mine, other = history_store.WriterLock(store, "mine"), history_store.WriterLock(store, "other")
-    assert mine.take() is None
-    with pytest.raises(RuntimeError):
-        other.take()
-    other.release()
-    mine.note_staged("folder")
-    assert history_store.WriterLock(store, "mine").take() == "folder"
-    mine.release()
-    assert other.take() is None
-    with pytest.raises(ValueError):
-        history_store.WriterLock("s3a://bucket/history", "mine")
+def new_store(spark, history) -> HistoryStore:
+    store = HistoryStore(spark, f"file://{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/store")
+    store.create(history)
+    return store
 
 
-def test_a_stopped_write_keeps_rows_that_others_wrote_meanwhile(spark):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    store, mine, theirs = (os.path.join(folder, name) for name in ("store", "mine", "theirs"))
-    history_store.init_store(rows(spark, 3, 1.0), store)
+def test_only_one_writer_can_claim_a_version(spark):
+    store = new_store(spark, rows(spark, 3, 1.0))
+    files = SharedFiles(spark, f"{store.folder}/versions")
+    with ThreadPoolExecutor(8) as pool:
+        won = list(pool.map(lambda k: files.claim("claimed", str(k)), range(40)))
+    assert won.count(True) == 1 and files.read("claimed") == str(won.index(True))
+    assert sorted(files.names()) == ["0000000001.json", "claimed"]
+    with pytest.raises(FileExistsError):
+        store.create(rows(spark, 1, 1.0))
 
-    def stop():
-        raise KeyboardInterrupt
 
-    with pytest.raises(KeyboardInterrupt):
-        history_store.write_updates(spark, store, rows(spark, 2, 2.0), mine, after_staging=stop)
-    assert history_store.write_updates(spark, store, rows(spark, 5, 3.0), theirs)
-    assert history_store.write_updates(spark, store, rows(spark, 2, 2.0), mine)
-    assert sorted(r.km_total for r in history_store.read_store(spark, store).collect()) == [2.0, 2.0, 3.0, 3.0, 3.0]
+def test_writers_that_overlap_lose_nothing_in_either_order(spark):
+    """Both merges see the same version first; the one that commits second merges again."""
+    for first, second in (("2024-01-31", "2024-02-01"), ("2024-02-01", "2024-01-31")):
+        store = new_store(spark, rows(spark, 3, 1.0))
+        runs = {"2024-01-31": rows(spark, 6, 2.0).withColumn("grupo_veiculos", F.lit("early")),
+                "2024-02-01": rows(spark, 5, 3.0).withColumn("grupo_veiculos", F.lit("late"))}
+        meanwhile = []
 
+        def commit_other():
+            if not meanwhile:
+                meanwhile.append(HistoryStore(spark, store.folder).merge(runs[first], first))
+
+        before = store.read()
+        assert store.merge(runs[second], second, commit_other)
+        days = lambda: sorted((r.data_registro.day, r.km_total, r.grupo_veiculos) for r in store.read().collect())
+        want = [(k, 3.0 if k <= 5 else 2.0, "G" if k <= 3 else "early") for k in range(1, 7)]
+        assert days() == want
+        assert {r.km_total for r in before.collect()} == {1.0}
+        assert store.latest().number == 3
+        assert store.merge(runs[first], first) and days() == want
 
-def test_a_write_killed_amid_the_swap_is_completed_by_its_owner(spark, monkeypatch):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    store, mine, theirs = (os.path.join(folder, name) for name in ("store", "mine", "theirs"))
-    history_store.init_store(rows(spark, 3, 1.0), store)
 
-    def lose_month(spark, staged, store):
-        os.rename(f"{store}/ano=2024/mes=1", f"{folder}/lost")
+def test_a_stopped_writer_leaves_the_history_and_blocks_nobody(spark):
+    store = new_store(spark, rows(spark, 3, 1.0))
+
+    def stop():
         raise KeyboardInterrupt
 
-    with monkeypatch.context() as patched:
-        patched.setattr(history_store, "publish", lose_month)
-        with pytest.raises(KeyboardInterrupt):
-            history_store.write_updates(spark, store, rows(spark, 2, 2.0), mine)
-    with pytest.raises(RuntimeError):
-        history_store.write_updates(spark, store, rows(spark, 5, 3.0), theirs)
-    assert history_store.write_updates(spark, store, rows(spark, 2, 2.0), mine)
-    assert sorted(r.km_total for r in history_store.read_store(spark, store).collect()) == [1.0, 2.0, 2.0]
+    with pytest.raises(KeyboardInterrupt):
+        store.merge(rows(spark, 2, 2.0), "2024-01-05", stop)
+    assert [r.km_total for r in store.read().collect()] == [1.0] * 3
+    assert store.merge(rows(spark, 5, 3.0), "2024-01-04") and store.merge(rows(spark, 2, 2.0), "2024-01-05")
+    assert sorted(r.km_total for r in store.read().collect()) == [2.0, 2.0, 3.0, 3.0, 3.0]
+    assert store.merge(rows(spark, 2, 2.0).limit(0), "2024-01-06") is False and store.latest().number == 3
+
+
+def test_only_touched_months_are_rewritten(spark):
+    january = rows(spark, 3, 1.0)
+    march = january.withColumn("data_registro", F.make_date(F.lit(2023), F.lit(3), F.lit(9))).withColumn("ano", F.lit(2023)).withColumn("mes", F.lit(3))
+    store = new_store(spark, january.union(march))
+    before = store.latest().partitions
+    store.merge(rows(spark, 2, 2.0), "2024-02-01")
+    after = store.latest().partitions
+    assert before.keys() == after.keys() and [k for k in after if after[k] != before[k]] == ["ano=2024/mes=1"]
 
 
 def test_sync_run_with_an_empty_roster_sends_no_request_and_writes_nothing(spark, tiny):
@@ -128,14 +145,13 @@ def test_sync_run_with_an_empty_roster_sends_no_request_and_writes_nothing(spark
         if name == "status_history":
             df = df.limit(0)
         df.write.parquet(os.path.join(folder, f"{name}.parquet"))
-    store = os.path.join(folder, "store")
-    history_store.init_store(table(spark, tiny, "telemetry_history"), store)
-    before = history_store.read_store(spark, store).count()
+    store = new_store(spark, table(spark, tiny, "telemetry_history"))
+    before = store.read().count()
 
     def no_requests(requests):
         raise AssertionError("no request may be sent for an empty roster")
 
-    job = MonthToDateSync(spark, folder, store, os.path.join(folder, "run"), "2024-02-01", no_requests,
+    job = MonthToDateSync(spark, folder, store.folder, os.path.join(folder, "run"), "2024-02-01", no_requests,
                           pause=lambda: None)
     assert job.run() is False
-    assert history_store.read_store(spark, store).count() == before
+    assert store.read().count() == before and store.latest().number == 1
