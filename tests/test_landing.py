@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fleetsync.operators import merge
+from fleetsync.operators.attempts import classify_attempts
 from fleetsync.plans import sync_jobs
 from fleetsync.sources.requests import http_transport, request_rows
 from fleetsync.sources.tables import table
+from fleetsync.streaming import jobs
 from fleetsync.streaming.jobs import AttemptStreamSync
 from tests.conftest import assert_same
 
@@ -72,3 +74,24 @@ def test_requests_carry_plate_window_and_token_and_errors_land_as_attempts(spark
     assert (got["AAA1"].http_status, got["AAA1"].attempt, url, timeout) == (200, 2, "https://api.invalid/stats", 5.0)
     assert headers["Authorization"].startswith("Bearer")
     assert (params["vehicleIdentification"], params["startDate"], params["endDate"]) == ("AAA1", "2024-01-01", "2024-01-31")
+
+
+# ---------------------------------------------------------------- streams that start without results
+
+def made_up_landings(spark, tables: str, folder: str) -> str:
+    """Three landed files: first only attempts to be retried, then only empty answers, then everything else."""
+    attempts = table(spark, tables, "stats_attempts")
+    kinds = classify_attempts(attempts).select("attempt_id", "outcome").dropDuplicates(["attempt_id"])
+    parts = [F.col("outcome").isin("http_error", "failed") & (F.col("attempt") == 1), F.col("outcome") == "empty"]
+    parts.append(~parts[0] & ~parts[1])
+    rows = attempts.join(kinds, "attempt_id")
+    for part in parts:
+        rows.where(part).select(*attempts.columns).coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+    return f"{folder}/landing"
+
+
+def test_streams_start_with_batches_that_settle_nothing(spark, tiny):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = made_up_landings(spark, tiny, folder)
+    assert_same(jobs.stream_daily_telemetry(spark, tiny, landing, f"{folder}/daily"), sync_jobs.runs_daily_rows(spark, tiny).drop("position"))
+    assert_same(jobs.stream_upsert_history(spark, tiny, landing, f"{folder}/history"), sync_jobs.replay_runs(spark, tiny))
