@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetsync.llm.text import LOWER, slices
 
@@ -103,19 +104,20 @@ def count_phrases(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray, ta
 
 
 def sample_text(docs: DataFrame, chars: int = SAMPLE_CHARS) -> tuple[tuple[str, bytes], ...]:
-    """At most ``chars`` characters of text for each non-null lang, from whole rows spread over the table.
+    """At most ``chars`` characters of text for each non-null lang, from rows spread over the table.
 
     Rows are drawn by the hash of their id; those over a tenth of the bound are passed over
-    unless a language has no others.
+    unless a language has too few others. Of a text longer than the bound, its first
+    ``chars`` characters may teach its language.
     """
-    rows = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "doc_id", F.length("text").alias("n"))
-    rows = rows.where((F.col("n") > 0) & (F.col("n") <= chars)).withColumn("long", F.col("n") > chars // 10)
-    total = rows.groupBy("lang", "long").agg(F.sum("n").alias("total")).select("lang", "long", F.lit(4.0 * chars / 2**31).alias("x"), "total")
+    rows = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "doc_id", F.least(F.length("text"), F.lit(chars)).alias("n"))
+    rows = rows.where("n > 0").withColumn("long", F.col("n") > chars // 10)
+    total = rows.groupBy("lang", "long").agg(F.sum("n").alias("total")).select("lang", "long", (F.when(F.col("long"), 40.0).otherwise(4.0) * chars / 2**31).alias("x"), "total")
     drawn = rows.join(total, ["lang", "long"]).withColumn("h", F.expr("xxhash64(doc_id) & 2147483647"))
     drawn = drawn.where("h <= 2147483647 * least(1.0, x * 2147483648 / total)")
     spent = F.expr("sum(n) OVER (PARTITION BY lang ORDER BY long, h, doc_id, n ROWS UNBOUNDED PRECEDING)")
     chosen = drawn.withColumn("spent", spent).where(F.col("spent") <= chars).select("lang", "doc_id").distinct().collect()
-    texts = docs.where(F.col("doc_id").isin([r.doc_id for r in chosen])).where("text IS NOT NULL").select("lang", "doc_id", "text").collect()
+    texts = docs.where(F.col("doc_id").isin([r.doc_id for r in chosen])).where("text IS NOT NULL").select("lang", "doc_id", F.substring("text", 1, chars).alias("text")).collect()
     out: dict[str, list[bytes]] = {}
     for r in sorted(texts, key=lambda r: (r.lang or "", r.doc_id, r.text)):
         if r.lang is not None:
@@ -129,7 +131,7 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, bytes], ...],
     ``lang_pred`` is the language whose parse costs the fewest bits (ties: the first by
     name), or ``und`` for a null text, one without a letter, or when there is no sample.
     ``score`` is that language's share when every language is weighted by two to the power
-    of minus its bits; 0 for ``und``.
+    of minus its bits; 0 for ``und``. Columns named like these can be kept inside a struct.
     """
     names = [name for name, _ in samples]
 
@@ -149,8 +151,7 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, bytes], ...],
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(pred, pa.string()), pa.array(np.where(known, score, 0.0))], [*kept.schema.names, "lang_pred", "score"])
 
     rows = docs.select(*keep, F.col("text").cast("binary").alias("_text"), F.col("text").rlike("\\p{L}").alias("_letters"))
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-2])
-    return rows.mapInArrow(tasks, f"{kept}, lang_pred string, score double")
+    return rows.mapInArrow(tasks, StructType(rows.schema.fields[:-2]).add("lang_pred", "string").add("score", "double"))
 
 
 def held_out(parts: int, part: int) -> Column:

@@ -15,8 +15,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from fleetsync.llm.text import _powers, mix, slices, span_hashes, word_spans
@@ -26,6 +27,7 @@ WINDOW_WORDS = 20
 ROUNDS = 6
 _BASE = 0xD1342543DE82EF95
 _FAR = 1 << 40
+NO_ID = -(2**63)
 
 
 class WordSums:
@@ -128,13 +130,13 @@ def filed_stretches(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(tasks, "symbol long, content long, doc_id long, first int, count int")
 
 
-def single_windows(stretches: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+def single_windows(stretches: DataFrame, rows: DataFrame, size: int) -> DataFrame:
     """The windows of the given stretches one by one: two hashes, doc_id, first."""
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, asked = batch.column("doc_id").to_numpy(), batch.column("asked")
-            for at, n, data, offsets in slices(batch):
+            ids, asked = batch.column("_id").to_numpy(), batch.column("asked")
+            for at, n, data, offsets in slices(pa.RecordBatch.from_struct_array(batch.column("_row")), "_text"):
                 words, _, bounds = _words(data, offsets)
                 spans = [(k, s["first"], s["count"]) for k in range(n) for s in asked[at + k].as_py()]
                 row, first, count = np.array(spans).reshape(-1, 3).T
@@ -144,41 +146,47 @@ def single_windows(stretches: DataFrame, docs: DataFrame, size: int) -> DataFram
                 one, two = (WordSums(words, seed)(place, place + size).view(np.int64) for seed in (1, 2))
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (one, two, ids[at + row], first.astype(np.int32))], ["one", "two", "doc_id", "first"])
 
-    asked = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("asked"))
-    return docs.join(asked, "doc_id").select("doc_id", "text", "asked").mapInArrow(tasks, "one long, two long, doc_id long, first int")
+    asked = stretches.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("first", "count")).alias("asked"))
+    return rows.join(asked, "_id").mapInArrow(tasks, "one long, two long, doc_id long, first int")
 
 
-def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+def repeated_windows(docs: DataFrame, rows: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """Stretches (doc_id, first, count) of windows whose words also start earlier.
 
-    Earlier is a smaller doc_id, or an earlier place in the same document. Stretches of
+    Earlier is a smaller doc_id, or an earlier place in the same document, so the copies of
+    a repeated row stand at the same place. ``rows`` holds the texts by id. Stretches of
     equal content are settled at once; windows are compared singly only where one symbol
     stands in differing surroundings, such as at the ends of a repeat.
     """
     filed = filed_stretches(docs, size)
     own, all_of = Window.partitionBy("symbol", "content").orderBy("doc_id", "first"), Window.partitionBy("symbol")
-    filed = filed.withColumns({"least": F.min("content").over(all_of), "most": F.max("content").over(all_of), "turn": F.row_number().over(own)})
+    filed = filed.withColumns({"least": F.min("content").over(all_of), "most": F.max("content").over(all_of), "turn": F.rank().over(own)})
     shared = materialize(filed.where("turn > 1 OR least != most").select("doc_id", "first", "count", "turn", "symbol"))
-    singles = single_windows(shared.where("turn = 1"), docs, size)
-    singles = singles.withColumn("turn", F.row_number().over(Window.partitionBy("one", "two").orderBy("doc_id", "first"))).where("turn > 1")
+    singles = single_windows(shared.where("turn = 1"), rows, size)
+    singles = singles.withColumn("turn", F.rank().over(Window.partitionBy("one", "two").orderBy("doc_id", "first"))).where("turn > 1")
     return shared.where("turn > 1").select("doc_id", "first", "count").union(singles.select("doc_id", "first", F.lit(1).alias("count")))
 
 
-def without_repeats(docs: DataFrame, size: int = WINDOW_WORDS, *keep: str) -> DataFrame:
+def without_repeats(docs: DataFrame, size: int = WINDOW_WORDS, *keep: Column | str) -> DataFrame:
     """``keep`` columns of every document with kept_text, n_words and n_removed.
 
     Each word covered by a window of ``size`` words that also starts earlier is removed;
     windows are judged on the texts as given. ``kept_text`` joins the other words by one
-    space. A null text has no words. Documents are told apart by doc_id; rows with a null
-    doc_id lose nothing and cost others nothing.
+    space. A null text has no words. Documents are told apart by doc_id, and a repeated row
+    is one document: all its copies keep the same words. Rows with a null doc_id lose nothing
+    and cost others nothing. Columns named like the new ones can be kept inside a struct.
     """
+    kept_fields = docs.select(*keep).schema.fields
     named = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    spans = repeated_windows(named, size).groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("_spans"))
+    # The same rows meet the windows to compare and the spans to remove, so Spark shuffles the texts once.
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_id"), F.struct(F.col("text").cast("binary").alias("_text"), *keep).alias("_row"))
+    spans = repeated_windows(named, rows, size).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("first", "count")).alias("_spans"))
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, total, removed = [], [], []
-            for text, spans in zip(batch.column("_text"), batch.column("_spans")):
+            row = pa.RecordBatch.from_struct_array(batch.column("_row"))
+            for text, spans in zip(row.column("_text"), batch.column("_spans")):
                 words = (text.as_py() or b"").split()
                 total.append(len(words))
                 if spans.is_valid:
@@ -190,13 +198,11 @@ def without_repeats(docs: DataFrame, size: int = WINDOW_WORDS, *keep: str) -> Da
                     words = [w for w, g in zip(words, gone.tolist()) if not g]
                 removed.append(total[-1] - len(words))
                 texts.append(b" ".join(words).decode("utf-8", "replace"))
-            kept = batch.drop_columns(["_text", "_spans"])
+            kept = row.drop_columns(["_text"])
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(texts, pa.string()), pa.array(total, pa.int64()), pa.array(removed, pa.int64())], [*kept.schema.names, "kept_text", "n_words", "n_removed"])
 
-    rows = docs.select(*keep, F.col("doc_id").cast("long").alias("_id"), F.col("text").cast("binary").alias("_text"))
-    rows = rows.join(spans.withColumnRenamed("doc_id", "_id"), "_id", "left").drop("_id")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-2])
-    return rows.mapInArrow(tasks, f"{fields}, kept_text string, n_words long, n_removed long")
+    schema = StructType(kept_fields).add("kept_text", "string").add("n_words", "long").add("n_removed", "long")
+    return rows.join(spans, "_id", "left").mapInArrow(tasks, schema)
 
 
 def document_repeats(spark: SparkSession, tables: str) -> DataFrame:
