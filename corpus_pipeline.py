@@ -16,10 +16,15 @@ from fleetsync.session import work_folder
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; null texts and texts without a letter go."""
+    """Documents in a language that the labelled ones teach, which also fills a missing ``lang``.
+
+    Null texts and texts without a letter go. Without any labels, all others stay as they are.
+    """
     samples = language_id.sample_text(docs)
-    found = language_id.identify_languages(docs, samples, *docs.columns)
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
+    if not samples:
+        return docs.where(F.col("text").rlike("\\p{L}"))
+    found = language_id.identify_languages(docs, samples, F.struct("*").alias("row")).where(F.col("lang_pred") != language_id.UNKNOWN)
+    return found.select(*[(F.coalesce("row.lang", "lang_pred") if c == "lang" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,16 +33,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    kept = near_dedup.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each group of near duplicates; documents without an id stay."""
+    kept = near_dedup.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Passages of 20 words or more stay where they stand first; texts without any keep their form."""
-    found = substring_dedup.without_repeats(docs, substring_dedup.WINDOW_WORDS, *docs.columns)
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return found.withColumn("text", text).select(*docs.columns)
+    found = substring_dedup.without_repeats(docs, substring_dedup.WINDOW_WORDS, F.struct("*").alias("row"))
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("row.text"))
+    return found.select(*[(text if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
