@@ -28,7 +28,7 @@ from fleetsync.session import materialize
 
 LENGTH = 200
 LARGEST_BUCKET = 1024
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 NO_ID = -(2**63)
 TEXT = ["doc", "mark"]
 
