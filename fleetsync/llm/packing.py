@@ -35,7 +35,7 @@ class WordTokens(dict):
     them; closing punctuation is a token group of its own.
     """
 
-    SIZE = 400_000
+    SIZE = 1_200_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
