@@ -49,26 +49,26 @@ def bucket_components(members: DataFrame, confirm: Callable[[DataFrame], DataFra
     """Columns ``id`` and ``component`` of all confirmed pairs within buckets, without comparing every pair.
 
     ``members`` holds (id, bucket), and ``confirm`` returns those of the distinct pairs (a, b)
-    that are linked. In each round some members of every bucket are its centres, drawn by
-    hash and so other ones in each bucket, and are compared with the members of other
-    components. Buckets that still span several components go on with GROWTH times as many
-    new centres, until they are one component or every member has been a centre. So a
-    group of near copies costs about as many comparisons as it has members, and only
-    members that no link joins are all compared with each other.
+    that are linked. First every member is compared with the smallest id of its bucket. Later
+    rounds draw centres in one order for all buckets, so that members who meet in many buckets
+    meet the same few centres, and compare them with members of other components. A member
+    that has been a centre leaves its bucket; a bucket is done when those left are one
+    component. So a group of near copies costs about as many comparisons as it has members,
+    and only members that no link joins are all compared with each other.
     """
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    turn = F.expr("(xxhash64(id, bucket) & 9223372036854775807) / 9223372036854775808D * n")
-    live = materialize(members.join(shared, "bucket").select("bucket", "id", F.col("id").alias("component"), turn.alias("turn")))
-    done, until, groups = 0, centres, None
+    members = members.repartition("bucket")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("centre")).where("n > 1")
+    turn = F.expr("(xxhash64(id) & 9223372036854775807) / 9223372036854775808D * n")
+    live = materialize(members.join(shared, "bucket").where("id != centre").select("bucket", "id", "centre", turn.alias("turn")))
+    pairs, until, groups = live, 0, None
     while True:
-        drawn = live.where((F.col("turn") >= done) & (F.col("turn") < until)).select("bucket", F.col("id").alias("centre"), F.col("component").alias("own"), F.col("turn").alias("first"))
-        pairs = live.join(drawn, "bucket").where("component != own AND (turn > first OR turn = first AND id > centre)")
         links = confirm(materialize(pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()))
         groups = connected_components(links if groups is None else links.union(groups))
-        now = live.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        spread = now.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.max("turn").alias("last"))
-        spread = spread.where((F.col("least") != F.col("most")) & (F.col("last") >= until)).select("bucket")
+        now = live.where(F.col("turn") >= until).select("bucket", "id", "turn").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        spread = now.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most").select("bucket")
         live = materialize(now.join(spread, "bucket").select("bucket", "id", "component", "turn"))
         if live.isEmpty():
             return groups
-        done, until = until, until * GROWTH
+        until = until * GROWTH or centres
+        drawn = live.where(F.col("turn") < until).select("bucket", F.col("id").alias("centre"), F.col("component").alias("own"), F.col("turn").alias("first"))
+        pairs = live.join(drawn, "bucket").where("component != own AND (turn > first OR turn = first AND id > centre)")

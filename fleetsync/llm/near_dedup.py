@@ -4,8 +4,9 @@ A document is the set of its 5-word shingles. One hash of each shingle fills a s
 BINS values; empty bins borrow from bins that the same hashed order assigns in every
 document (optimal densification). Documents that agree on a whole band share a bucket, and
 within a bucket each is compared with a few centres, and with more of them only while the
-bucket spans several components. Documents with equal sets act as one. Every pair is
-confirmed on the full sets, and the links are joined into components.
+bucket spans several components. Documents with equal sets act as one. Pairs that their set
+sizes or signatures rule out go first; all others are confirmed on the full sets, and the
+links are joined into components.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ SHINGLE_WORDS = 5
 BINS = 128
 BAND_ROWS = 4
 PERCENT = 75
+DEVIATIONS = 5
+BROADCAST_IDS = 1_000_000
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -64,29 +67,54 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, n_shingles, a 128-bit mark of the set (null for an empty one) and its band keys."""
+    """Per row: doc_id, n_shingles, a 128-bit mark of the set (null for an empty one), its band keys and a byte of each signature value."""
     bands = np.arange(BINS // BAND_ROWS, dtype=np.uint64)
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, low, high, keys = [], [], [], []
+            size, low, high, keys, marks = [], [], [], [], []
             for _, _, data, offsets in slices(batch):
                 for s in shingle_sets(data, offsets):
                     size.append(len(s))
                     low.append(int(s.sum().astype(np.int64)) if len(s) else None)
                     high.append(int(mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum().astype(np.int64)) if len(s) else None)
                     if len(s):
-                        rows = signature(s).reshape(-1, BAND_ROWS)
+                        values = signature(s)
+                        marks.append((values & np.uint64(255)).astype(np.uint8).tobytes())
+                        rows = values.reshape(-1, BAND_ROWS)
                         key = bands
                         for k in range(BAND_ROWS):
                             key = mix(key * np.uint64(31) + rows[:, k])
                         keys.append(key.view(np.int64))
                     else:
                         keys.append(None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "low", "high", "bands"])
+                        marks.append(None)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary())], ["doc_id", "n_shingles", "low", "high", "bands", "marks"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(tasks, "doc_id long, n_shingles long, low long, high long, bands array<long>")
+    return rows.mapInArrow(tasks, "doc_id long, n_shingles long, low long, high long, bands array<long>, marks binary")
+
+
+def plausible_pairs(pairs: DataFrame, sketches: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The pairs (a, b) that may share ``percent`` % of their union, judged without their texts.
+
+    The smaller set must be large enough, and the signatures may agree in fewer places than
+    expected of such a pair by at most DEVIATIONS standard deviations. Small sets fill few
+    bins, which widens that margin until it rules out nothing.
+    """
+    share = percent / 100
+
+    def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BINS) for c in ("marks_a", "marks_b"))
+            filled = BINS * -np.expm1(-batch.column("least").to_numpy() / BINS)
+            margin = DEVIATIONS * np.sqrt(share * (1 - share) / filled)
+            yield batch.select(["a", "b"]).filter(pa.array((left == right).mean(1) >= share - margin))
+
+    known = sketches.where("marks IS NOT NULL").select("doc_id", "n_shingles", "marks").dropDuplicates(["doc_id", "marks", "n_shingles"])
+    side = {s: known.select(F.col("doc_id").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("marks").alias(f"marks_{s}")) for s in "ab"}
+    both = pairs.join(side["a"], "a").join(side["b"], "b").where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+    return both.select("a", "b", F.least("n_a", "n_b").alias("least"), "marks_a", "marks_b").mapInArrow(tasks, "a long, b long").distinct()
 
 
 def confirmed_links(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -101,7 +129,10 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT) -
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    named = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    # A short list of ids travels to the texts; with a long one, both are shuffled.
+    named = F.broadcast(named) if named.count() <= BROADCAST_IDS else named
+    texts = docs.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", F.col("text").cast("binary").alias("text"))
     with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     with_b = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     return with_b.select("a", "b", "text_a", "text_b").mapInArrow(tasks, "a long, b long")
@@ -119,12 +150,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sketches = materialize(sketch_documents(docs))
     alike = sketches.where("low IS NOT NULL").groupBy("low", "high", "n_shingles").agg(F.min("doc_id").alias("first"))
     members = sketches.select("doc_id", "n_shingles", "low", "high").join(alike, ["low", "high", "n_shingles"], "left")
-    firsts = sketches.join(alike.select(F.col("first").alias("doc_id")).distinct(), "doc_id")
+    firsts = sketches.select("doc_id", "bands").join(alike.select(F.col("first").alias("doc_id")).distinct(), "doc_id")
     buckets = firsts.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    involved = buckets.join(shared, "bucket").select(F.col("id").alias("doc_id")).distinct()
-    texts = materialize(docs.join(involved, "doc_id").dropDuplicates(["doc_id"]))
-    groups = bucket_components(buckets, lambda pairs: confirmed_links(pairs, texts, percent))
+    groups = bucket_components(buckets, lambda pairs: confirmed_links(materialize(plausible_pairs(pairs, sketches, percent)), docs, percent))
     found = members.join(groups.select(F.col("id").alias("first"), "component"), "first", "left")
     component = F.coalesce("component", "first", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
