@@ -84,6 +84,31 @@ def hours_by_month(intervals: DataFrame, until: str) -> DataFrame:
     return parts.groupBy("plate", "month", "status").agg((F.sum("time") / 3_600_000_000).alias("hours"))
 
 
+def share_over_trips(trips: DataFrame, history: DataFrame, until: str) -> DataFrame:
+    """Distance and fuel of every trip: history_id, plate, started_at, ended_at, km, fuel.
+
+    A stored day's totals are shared among the plate's trips under way on that day, by the time
+    each spent in it. An open trip ends at ``until``, or at its start if that is later. Totals
+    that are NULL, NaN, infinite or negative are not shared; a trip without a share has NULL.
+    """
+    trip = ["history_id", "plate", "started_at", "ended_at"]
+    end = F.coalesce("ended_at", F.greatest("started_at", F.lit(until).cast("timestamp_ntz")))
+    rows = trips.select(*trip, end.alias("end"))
+    rows = rows.select("*", F.explode(F.sequence(F.to_date("started_at"), F.to_date("end"))).alias("day"))
+    start, stop = F.greatest("started_at", F.col("day").cast("timestamp_ntz")), F.least("end", F.date_add("day", 1).cast("timestamp_ntz"))
+    rows = rows.select(*trip, "day", F.timestamp_diff("MICROSECOND", start, stop).alias("time"))
+    totals = {"km": F.col("km_total"), "fuel": F.col("consumo_total")}
+    stored = history.groupBy(F.col("placa").alias("plate"), F.col("data_registro").alias("day")).agg(
+        *[F.sum(F.when((v >= 0) & (v < float("inf")), v)).alias(f"day_{c}") for c, v in totals.items()])
+    busy = rows.where("time > 0").groupBy("plate", "day").agg(F.sum("time").alias("busy"))
+    shared = rows.join(busy.join(stored, ["plate", "day"]), ["plate", "day"], "left")
+    shares = [F.sum(F.when(F.col("time") > 0, F.col(f"day_{c}") * (F.col("time") / F.col("busy")))).alias(c) for c in totals]
+    # Copies of a log row are trips without length; each keeps a row of its own.
+    copies = F.count(F.when(F.col("day") == F.to_date("started_at"), True)).alias("copies")
+    found = shared.groupBy(*trip).agg(*shares, copies)
+    return found.select(*trip, *totals, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy")).drop("_copy")
+
+
 def latest_per_day(history: DataFrame, status: DataFrame) -> DataFrame:
     """Latest known-status row per (plate, calendar day of its time)."""
     h = history.where(F.col("plate").isNotNull() & F.col("changed_at").isNotNull())

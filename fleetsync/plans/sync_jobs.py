@@ -12,6 +12,7 @@ from fleetsync.functions.calendar import as_date
 from fleetsync.operators import attempts as A
 from fleetsync.operators import history as H
 from fleetsync.operators import merge as M
+from fleetsync.operators import status as S
 from fleetsync.operators import telemetry as T
 from fleetsync.operators.roster import active_roster_by_day
 from fleetsync.plans import defaults as D
@@ -94,6 +95,13 @@ def fleet_utilization(spark: SparkSession, tables: str, *, first: str = D.FIRST_
     return H.utilization(rosters, replay_runs(spark, tables))
 
 
+def trip_fuel(spark: SparkSession, tables: str, *, until: str = D.STATUS_END) -> DataFrame:
+    """Distance and fuel of every trip, shared out from the synced history's daily totals."""
+    reg = load_registry(spark, tables)
+    trips = S.trips(S.status_intervals(reg.status_history, reg.status))
+    return S.share_over_trips(trips, replay_runs(spark, tables), until)
+
+
 def backfill_months(spark: SparkSession, tables: str, *,
                     run_dates: Sequence[str] = D.BACKFILL_RUN_DATES) -> DataFrame:
     """Closed months re-synced from the runs made on the first of the following month, in calendar order."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetsync.functions.calendar import window_end, window_of, window_start
 from fleetsync.operators import attempts as A
+from fleetsync.operators import raw_records as R
 from fleetsync.operators import telemetry as T
 from fleetsync.operators.roster import active_roster
 from fleetsync.plans import defaults as D
@@ -89,6 +90,16 @@ def rescaled_distances(spark: SparkSession, tables: str) -> DataFrame:
     return T.rescaled(records_of(spark, tables))
 
 
+def record_key_inventory(spark: SparkSession, tables: str) -> DataFrame:
+    """Every JSON key the API's records carry, how often and since when, and whether the sync reads it."""
+    return R.key_inventory(R.raw_records(A.distinct_attempts(attempts_of(spark, tables).where("http_status = 200"))))
+
+
+def driving_behaviour(spark: SparkSession, tables: str) -> DataFrame:
+    """Harsh braking, harsh acceleration and speeding per engine hour for each vehicle and month."""
+    return R.driving_by_month(records_of(spark, tables), R.raw_records(attempts_of(spark, tables)))
+
+
 def daily_telemetry(spark: SparkSession, tables: str, *, run_date: str = D.RUN_DATE) -> DataFrame:
     """Typed daily rows of one run: accepted records of roster plates, idle days dropped, duplicates kept."""
     return run_daily_rows(spark, tables, run_date)
