@@ -90,3 +90,25 @@ def utilization(rosters: DataFrame, history: DataFrame) -> DataFrame:
         F.count_if(known & ~driven).alias("idle_days"), F.count_if(~known).alias("silent_days"),
         F.coalesce(F.sum(F.when(driven, F.col("km_total"))), F.lit(0.0)).alias("km"))
     return sums.withColumn("utilization", F.col("driven_days") / F.col("available_days"))
+
+
+def forecast_distance(history: DataFrame, known: str, days: int = 31, recent: int = 30) -> DataFrame:
+    """Expected distance of each vehicle on each of the ``days`` after ``known``: placa, day, km_forecast, km_actual.
+
+    The forecast is the vehicle's median distance on that weekday from its first row to
+    ``known``, days without a row or a valid distance counting as 0; where the weekday has not
+    come up yet, it is the median over all its days. Later rows only fill ``km_actual``.
+    Vehicles without a row in the ``recent`` days ending on ``known`` are left out.
+    """
+    cut, km = F.lit(known).cast("date"), F.col("km_total")
+    daily = history.where("placa IS NOT NULL").groupBy("placa", F.col("data_registro").alias("day")).agg(
+        F.max(F.when((km > 0) & (km < float("inf")), km).otherwise(0.0)).alias("km"))
+    past = daily.where(F.col("day") <= cut)
+    span = past.groupBy("placa").agg(F.min("day").alias("first"), F.max("day").alias("last")).where(F.col("last") > F.date_sub(cut, recent))
+    lived = span.select("placa", F.explode(F.sequence("first", cut)).alias("day")).join(past, ["placa", "day"], "left")
+    lived = lived.select("placa", F.dayofweek("day").alias("weekday"), F.coalesce("km", F.lit(0.0)).alias("km"))
+    usual = lived.groupBy("placa", "weekday").agg(F.median("km").alias("on_weekday"))
+    overall = lived.groupBy("placa").agg(F.median("km").alias("on_any"))
+    coming = overall.select("*", F.explode(F.sequence(F.date_add(cut, 1), F.date_add(cut, days))).alias("day"))
+    rows = coming.withColumn("weekday", F.dayofweek("day")).join(usual, ["placa", "weekday"], "left").join(daily, ["placa", "day"], "left")
+    return rows.select("placa", "day", F.coalesce("on_weekday", "on_any").alias("km_forecast"), F.coalesce("km", F.lit(0.0)).alias("km_actual"))

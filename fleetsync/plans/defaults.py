@@ -11,3 +11,5 @@ FIRST_DAY = "2024-01-01"
 LAST_DAY = "2024-02-29"
 BACKFILL_RUN_DATES = ("2024-02-01", "2024-03-01")
 STATUS_END = "2024-03-01 00:00:00"
+# Forecasts learn up to this day, so that the stored days after it can judge them.
+LAST_KNOWN_DAY = "2023-12-10"

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fleetsync.functions.parse import positive
-from fleetsync.operators.history import fuel_outliers, mend_metres
+from fleetsync.operators.history import forecast_distance, fuel_outliers, mend_metres
+from fleetsync.plans import defaults as D
 from fleetsync.schemas import METRIC_COLUMNS
 from fleetsync.session import work_folder
 from fleetsync.sources.tables import table
@@ -301,6 +302,11 @@ def repair_distance_units(spark: SparkSession, tables: str, *, out: str | None =
     return spark.read.schema(history.schema).parquet(folder)
 
 
+def distance_forecast(spark: SparkSession, tables: str, *, known: str = D.LAST_KNOWN_DAY) -> DataFrame:
+    """Expected distance of every vehicle for each day of the coming month, next to what was stored."""
+    return forecast_distance(repair_distance_units(spark, tables), known)
+
+
 HISTORY_INTEGRITY_SQL = """
 WITH h AS (SELECT *, count(*) OVER (PARTITION BY placa, data_registro) AS n FROM telemetry_history)
 SELECT placa, data_registro, 'ano_mes' AS rule FROM h
