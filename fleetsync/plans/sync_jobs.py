@@ -14,11 +14,12 @@ from fleetsync.operators import history as H
 from fleetsync.operators import merge as M
 from fleetsync.operators import status as S
 from fleetsync.operators import telemetry as T
+from fleetsync.operators import versions as V
 from fleetsync.operators.roster import active_roster_by_day
 from fleetsync.plans import defaults as D
 from fleetsync.plans.attempt_jobs import attempts_of
 from fleetsync.plans.telemetry_jobs import records_of, run_updates
-from fleetsync.session import materialize
+from fleetsync.session import materialize, work_folder
 from fleetsync.sources.tables import load_registry, table
 
 
@@ -82,6 +83,11 @@ def replay_runs(spark: SparkSession, tables: str) -> DataFrame:
     return M.merge_touched(history_of(spark, tables), materialize(runs_updates(spark, tables)))
 
 
+def history_versions(spark: SparkSession, tables: str, *, out: str | None = None) -> DataFrame:
+    """Every state each stored day has had over all landed runs, written as a table that later runs add to."""
+    return V.add_runs(out or work_folder(spark, "history_versions"), history_of(spark, tables), runs_daily_rows(spark, tables))
+
+
 def reconcile_history(spark: SparkSession, tables: str) -> DataFrame:
     """Days on which the synced history and the API's last word differ: never stored, or left stale."""
     records = materialize(records_of(spark, tables).select(*T.RECORD_COLUMNS))
