@@ -6,7 +6,8 @@ many times over, so the first buckets are those of sampled q-grams: a window bel
 q-gram with the smallest hash in it, and equal windows pick equal q-grams. Neighbouring
 windows with the same q-gram make a piece.
 
-* Pieces alone in their bucket hold no repeat, and equal pieces repeat as a whole.
+* Pieces alone in their bucket hold no repeat, unless their q-gram comes back within them, and
+  equal pieces repeat as a whole.
 * What is left, pieces that share a q-gram but differ around it, is refined: a task takes
   whole buckets and sorts the suffixes in them by the identifiers of their bucket and of the
   bucket at a later offset, which doubles the depth each time, until it is the window's.
@@ -39,12 +40,13 @@ def sample_length(length: int) -> int:
 
 
 def pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Bucket, content hash, row, start and number of windows of every piece of a slice of texts."""
+    """Bucket, content hash, row, start, number of windows of every piece of a slice of texts, and whether it may repeat itself."""
     q = sample_length(length)
     if len(data) < length:
-        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
+        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64, bool))
     at = np.arange(len(data) - q + 1)
-    least, span, windows = span_hashes(data, at, at + q), 1, length - q + 1
+    grams, span, windows = span_hashes(data, at, at + q), 1, length - q + 1
+    least = grams
     while span * 2 <= windows:
         least, span = np.minimum(least[:-span], least[span:]), span * 2
     if span < windows:
@@ -59,7 +61,10 @@ def pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarr
     first = np.repeat(np.cumsum(parts) - parts, parts)
     skip = (np.arange(len(first)) - first) * windows
     start, count = np.repeat(start, parts) + skip, np.minimum(np.repeat(count, parts) - skip, windows)
-    return least[start], span_hashes(data, start, start + count + length - 1), row[start], start - offsets[row[start]], count
+    # A window that starts with its q-gram leaves it behind, so the next one of the piece has it from another place.
+    left = np.concatenate([[0], np.cumsum(grams[: len(least)] == least)])
+    again = left[start + count - 1] > left[start]
+    return least[start], span_hashes(data, start, start + count + length - 1), row[start], start - offsets[row[start]], count, again
 
 
 def repeated_starts(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
@@ -101,16 +106,17 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _pieces(texts: DataFrame, length: int, only_buckets: bool) -> DataFrame:
-    schema = "bucket long" if only_buckets else "bucket long, piece long, doc long, mark int, start int, n int"
+    schema = "bucket long" if only_buckets else "bucket long, piece long, doc long, mark int, start int, n int, again boolean"
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, rows, data, offsets in slices(batch):
-                bucket, piece, row, start, n = pieces(data, offsets, length)
-                out = [pa.array(bucket.view(np.int64))]
+                bucket, piece, row, start, n, again = pieces(data, offsets, length)
+                # A piece that may repeat itself counts as two.
+                out = [pa.array((np.append(bucket, bucket[again]) if only_buckets else bucket).view(np.int64))]
                 if not only_buckets:
                     own = pa.array(row + at)
-                    out += [pa.array(piece.view(np.int64)), batch.column("doc").take(own), batch.column("mark").take(own), pa.array(start, pa.int32()), pa.array(n, pa.int32())]
+                    out += [pa.array(piece.view(np.int64)), batch.column("doc").take(own), batch.column("mark").take(own), pa.array(start, pa.int32()), pa.array(n, pa.int32()), pa.array(again)]
                 yield pa.RecordBatch.from_arrays(out, [c.split()[0] for c in schema.split(", ")])
 
     return texts.mapInArrow(tasks, schema)
@@ -206,11 +212,11 @@ def repeated_spans(texts: DataFrame, length: int, largest_bucket: int) -> DataFr
     """Spans (doc, mark, start, end) that together cover exactly the bytes in repeated windows."""
     shared = _pieces(texts, length, True).groupBy("bucket").count().where("count > 1").select("bucket")
     members = materialize(_pieces(texts, length, False).join(shared, "bucket"))
-    kinds = members.groupBy("bucket", "piece").agg(F.count("*").alias("copies"), F.min(F.struct(*TEXT, "start", "n")).alias("one"))
+    kinds = members.groupBy("bucket", "piece").agg(F.count("*").alias("copies"), F.min(F.struct(*TEXT, "start", "n", "again")).alias("one"))
     kinds = materialize(kinds)
     whole = members.join(kinds.where("copies > 1").select("bucket", "piece"), ["bucket", "piece"])
     spans = whole.select(*TEXT, "start", (F.col("start") + F.col("n") + length - 1).alias("end"))
-    mixed = kinds.groupBy("bucket").agg(F.count("*").alias("different")).where("different > 1")
+    mixed = kinds.groupBy("bucket").agg(F.count("*").alias("different"), F.max(F.expr("one.again AND copies = 1")).alias("again")).where("different > 1 OR again").drop("again")
     wanted = materialize(kinds.join(mixed, "bucket").select("bucket", "one.*", (F.col("copies") > 1).alias("known"), "different"))
     spans = spans.union(_refine(_cut_out(texts, wanted.where(F.col("different") <= largest_bucket), length), length))
     large = wanted.where(F.col("different") > largest_bucket)

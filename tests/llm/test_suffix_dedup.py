@@ -45,6 +45,14 @@ def test_removed_bytes_equal_a_count_of_all_windows(spark, largest_bucket):
     assert sorted((tuple(r) for r in got), key=repr) == sorted(((i, *w) for (i, *_), w in zip(rows, want)), key=repr)
 
 
+@pytest.mark.parametrize("text", ["-" * 250, "ab" * 101, "one line, again and again\n" * 9, "x" + "0123456789" * 21 + "y"])
+def test_a_text_that_repeats_only_itself(spark, text):
+    docs = spark.createDataFrame([(1, text), (2, "".join(map(str, range(200))))], "doc_id long, text string")
+    got = [tuple(r)[1:] for r in without_repeated_strings(docs).orderBy("doc_id").collect()]
+    assert got == by_hand([t.encode() for t in (text, "".join(map(str, range(200))))], 200)
+    assert got[0][1] > 200
+
+
 @pytest.mark.parametrize("length", [16, 23, 64, 200])
 def test_buckets_are_refined_to_the_exact_length(length):
     rng = random.Random(length)
