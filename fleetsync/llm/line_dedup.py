@@ -19,6 +19,7 @@ from fleetsync.session import materialize
 SHINGLE_CHARS = 8
 PERCENT = 80
 BANDS, BAND_ROWS = 6, 3
+BROADCAST_IDS = 1_000_000
 _WIDTH = 4
 
 
@@ -68,19 +69,24 @@ def line_bands(lines: DataFrame) -> DataFrame:
 
 def similar_lines(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Columns id and component of the distinct lines that are linked, each named by its low hash."""
-    buckets = materialize(line_bands(lines)).select(F.col("low").alias("id"), F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    named = buckets.join(shared, "bucket").select(F.col("id").alias("low")).distinct()
-    texts = materialize(lines.select("low", "line").join(named, "low").dropDuplicates(["low"]))
+    # Both readers of the buckets use the same two columns, so the buckets are shuffled once.
+    buckets = line_bands(lines).select(F.col("low").alias("id"), F.explode("bands").alias("bucket")).repartition("bucket")
+    shared = buckets.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least != most").select("bucket")
+    members = materialize(buckets.join(shared, "bucket", "left_semi").select("id", "bucket"))
+    named = materialize(members.select(F.col("id").alias("low")).distinct())
+    # A short list of names travels to the lines; with a long one, both are shuffled.
+    named = F.broadcast(named) if named.count() <= BROADCAST_IDS else named
+    texts = materialize(lines.select("low", "line").join(named, "low", "left_semi").dropDuplicates(["low"]))
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        involved = pairs.select(F.explode(F.array("a", "b")).alias("low")).distinct()
-        sets = materialize(texts.join(involved, "low").select("low", shingle_set(F.col("line")).alias("s")))
-        both = pairs.join(sets.select(F.col("low").alias("a"), F.col("s").alias("sa")), "a").join(sets.select(F.col("low").alias("b"), F.col("s").alias("sb")), "b")
-        shared = F.size(F.array_intersect("sa", "sb"))
-        return both.where(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
+        # The lines travel and not their shingle sets, which take many times the space.
+        both = pairs.join(texts.select(F.col("low").alias("a"), F.col("line").alias("line_a")), "a")
+        both = both.join(texts.select(F.col("low").alias("b"), F.col("line").alias("line_b")), "b")
+        sets = F.array(F.struct(shingle_set(F.col("line_a")).alias("a"), shingle_set(F.col("line_b")).alias("b")))
+        found = F.transform(sets, lambda s: F.struct(F.size(F.array_intersect(s["a"], s["b"])).alias("shared"), (F.size(s["a"]) + F.size(s["b"])).alias("total")))[0]
+        return both.select("a", "b", found.alias("n")).where(f"100 * n.shared >= {percent} * (n.total - n.shared)").select("a", "b")
 
-    return bucket_components(buckets, confirm)
+    return bucket_components(members, confirm)
 
 
 def duplicate_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -95,12 +101,13 @@ def duplicate_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     filled = lines.where(F.col("line").rlike("[^\\x20\\x09-\\x0D]"))
     groups = similar_lines(filled, percent)
     places = lines.select("doc_id", "line_no", "low", "high", F.col("line").rlike("[^\\x20\\x09-\\x0D]").alias("filled"))
-    first = places.where("filled").groupBy("low", "high").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
-    first = materialize(first.join(groups.withColumnRenamed("id", "low"), "low", "left"))
+    first = places.where("filled").groupBy("low", "high").agg(F.min(F.struct("doc_id", "line_no")).alias("at"), F.count("*").alias("n"))
+    # A line that stands once and is like no other keeps itself; only the rest is looked up.
+    first = materialize(first.join(groups.withColumnRenamed("id", "low"), "low", "left").where("n > 1 OR component IS NOT NULL"))
     keeper = first.where("component IS NOT NULL").groupBy("component").agg(F.min("at").alias("keep"))
     first = first.join(keeper, "component", "left").select("low", "high", F.coalesce("keep", "at").alias("keep"))
     found = places.join(first, ["low", "high"], "left")
-    keep = F.when(F.col("filled"), F.col("keep")).otherwise(F.struct("doc_id", "line_no"))
+    keep = F.when(F.col("filled") & F.col("keep").isNotNull(), F.col("keep")).otherwise(F.struct("doc_id", "line_no"))
     found = found.select("doc_id", "line_no", keep["doc_id"].alias("keep_doc_id"), keep["line_no"].alias("keep_line_no"))
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_doc_id")) & (F.col("line_no") == F.col("keep_line_no")))
 
