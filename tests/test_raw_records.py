@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 
@@ -9,7 +10,7 @@ import duckdb
 import pytest
 
 from tests.conftest import Expected, assert_same, data_dir
-from fleetsync.operators.raw_records import DRIVING_FIELDS
+from fleetsync.operators.raw_records import DRIVING_FIELDS, key_inventory
 from fleetsync.operators.records import ALL_KEYS
 from fleetsync.plans import defaults, status_jobs, sync_jobs, telemetry_jobs
 
@@ -101,3 +102,24 @@ def test_trips_share_the_totals_of_their_days(spark, name):
     expected = Expected([d[0] for d in found.description], found.fetchall())
     assert any(row[4] for row in expected.rows)
     assert_same(sync_jobs.trip_fuel(spark, data_dir(name)), expected)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_copies_of_an_attempt_count_once_and_no_body_is_shuffled(spark):
+    # Answers made up for this test: a landed copy, a repeated key, a word after the JSON, NaN, nested and odd keys.
+    bodies = {1: '{"records": [], "data": [{"date": "2024-01-01", "stats": {"deep": {"x": 1.5}}}, 7]}', 2: '[{"a": null, "a": 1}]',
+              3: ' [{"date": 3}] end', 4: '[{"date": NaN}]', 5: '{"records": {"date": 1}}', 6: '[{"\\ud800": true}]', 7: None}
+    rows = [(i, dt.date(2024, 1, 2), "AAA0A00", 200, body) for i, body in bodies.items()]
+    attempts = spark.createDataFrame([*rows, rows[0], (8, dt.date(2024, 1, 2), "BBB0B00", 500, '[{"date": 1}]')],
+                                     "attempt_id long, run_date date, plate string, http_status int, body string")
+    found = key_inventory(attempts)
+    assert {(r.path, r.json_type, r.records, r.plates) for r in found.collect()} == {
+        ("date", "string", 1, 1), ("date", "number", 1, 1), ("stats", "object", 1, 1), ("stats.deep", "object", 1, 1), ("stats.deep.x", "number", 1, 1), ("?", "boolean", 1, 1)}
+    assert "first(body" not in _plan(found)
+
+
+def test_daily_rows_parse_each_body_once(spark):
+    assert _plan(telemetry_jobs.driving_behaviour(spark, data_dir("sf0.001"))).count("parseJson") == 1
