@@ -37,9 +37,10 @@ def next_versions(current: DataFrame, run_rows: DataFrame) -> DataFrame:
     both = both.select(*MERGE_KEY, "version", F.concat(given, F.coalesce(state, F.expr("slice(array(held), 1, 0)"))).alias("states"))
     begun = F.expr("filter(states, (s, i) -> i = 0 OR NOT (s.row <=> states[greatest(i - 1, 0)].row))")
     both = both.select(*MERGE_KEY, F.coalesce("version", F.lit(1)).alias("base"), begun.alias("states"))
-    rows = both.select(*MERGE_KEY, "base", "states", F.posexplode("states").alias("i", "s"))
-    until = F.try_element_at("states", F.col("i") + 2)["valid_from"]
-    return rows.select(*MERGE_KEY, "s.row.*", (F.col("base") + F.col("i")).cast("int").alias("version"), "s.valid_from", until.alias("valid_to")).select(*VERSION_COLUMNS)
+    both = both.select("*", F.expr("transform(states, (s, i) -> named_struct('valid_from', s.valid_from, 'row', s.row, 'valid_to', try_element_at(states, i + 2).valid_from))").alias("ended"))
+    # Every day has a state. A plain explode would make Spark test for that first, by building all lists once more.
+    rows = both.select(*MERGE_KEY, "base", F.posexplode_outer("ended").alias("i", "s"))
+    return rows.select(*MERGE_KEY, "s.row.*", (F.col("base") + F.col("i")).cast("int").alias("version"), "s.valid_from", "s.valid_to").select(*VERSION_COLUMNS)
 
 
 def add_runs(folder: str, history: DataFrame, run_rows: DataFrame) -> DataFrame:

@@ -32,3 +32,10 @@ def test_versions_give_back_every_state(spark, tiny, tmp_path):
     assert_same(columns.where("valid_from IS NULL").drop("valid_from", "valid_to"), history.select(*DAILY_FACT_COLUMNS))
     changed = table.groupBy("placa", "data_registro").agg(F.max("version").alias("n"), F.count("*").alias("rows"))
     assert changed.where("n != rows").isEmpty() and not changed.where("n > 2").isEmpty()
+
+
+def test_the_states_of_a_day_are_built_once(spark, tiny):
+    history, runs = sync_jobs.history_of(spark, tiny), materialize(sync_jobs.runs_daily_rows(spark, tiny))
+    current = history.select(*DAILY_FACT_COLUMNS, F.lit(1).alias("version"), F.lit(None).cast("date").alias("valid_from"))
+    plan = versions.next_versions(current, runs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate posexplode" in plan and "Filter" not in plan.split("Generate posexplode")[1].split("Join")[0]
