@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from fleetsync.schemas import COMMIT_ROWS, DAILY_FACT_COLUMNS, MERGE_KEY, REFRESHED_COLUMNS
 
 Connect = Callable[[], object]
+# Rows a reading task takes from the database at once.
+FETCH_ROWS = 10_000
 PLACEHOLDERS = {"qmark": "?", "format": "%s"}
 
 
@@ -102,6 +104,7 @@ def read_rows(spark: SparkSession, connect: Connect, table: str, schema: str, pr
 
     ``predicates`` are SQL conditions that together cover every row once (for
     example ``rowid % 8 = 0`` .. ``rowid % 8 = 7``), as in a partitioned JDBC read.
+    A task holds FETCH_ROWS rows at a time, however long its slice is.
     Values travel as text and are cast to the declared types in Spark, so
     floats round-trip exactly and NaN stored as text reads back as NaN.
     """
@@ -118,12 +121,12 @@ def read_rows(spark: SparkSession, connect: Connect, table: str, schema: str, pr
                 try:
                     cur = conn.cursor()
                     cur.execute(f"SELECT {', '.join(names)} FROM {table} WHERE {predicate}")
-                    rows = cur.fetchall()
+                    while rows := cur.fetchmany(FETCH_ROWS):
+                        text_rows = [tuple(None if v is None else (repr(v) if isinstance(v, float) else str(v)) for v in r)
+                                     for r in rows]
+                        yield pd.DataFrame.from_records(text_rows, columns=names)
                 finally:
                     conn.close()
-                text_rows = [tuple(None if v is None else (repr(v) if isinstance(v, float) else str(v)) for v in r)
-                             for r in rows]
-                yield pd.DataFrame.from_records(text_rows, columns=names)
 
     text = ", ".join(f"{name} string" for name in names)
     raw = slices.repartition(len(predicates)).mapInPandas(read, text)

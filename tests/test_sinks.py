@@ -155,3 +155,24 @@ def test_sync_run_with_an_empty_roster_sends_no_request_and_writes_nothing(spark
                           pause=lambda: None)
     assert job.run() is False
     assert store.read().count() == before and store.latest().number == 1
+
+
+def test_a_long_slice_is_read_in_parts(spark, tmp_path):
+    path = str(tmp_path / "long.db")
+    with sqlite3.connect(path) as conn:
+        conn.execute("CREATE TABLE numbers (n INTEGER)")
+        conn.executemany("INSERT INTO numbers VALUES (?)", [(i,) for i in range(25_000)])
+
+    def connect():
+        class Parts(sqlite3.Cursor):
+            def fetchall(self):
+                raise MemoryError("the whole slice at once")
+
+        class Connection(sqlite3.Connection):
+            def cursor(self):
+                return super().cursor(Parts)
+
+        return sqlite3.connect(path, factory=Connection)
+
+    rows = database.read_rows(spark, connect, "numbers", "n long", ["n < 24000", "n >= 24000"])
+    assert sorted(r.n for r in rows.collect()) == list(range(25_000))
