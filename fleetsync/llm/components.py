@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsync.session import materialize
 
 CENTRES = 4
 GROWTH = 8
+PARITY_WORDS = 16
 
 
 def _stars(pairs: DataFrame) -> DataFrame:
@@ -45,30 +46,49 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
     return leaves.union(now.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
 
 
-def bucket_components(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], centres: int = CENTRES) -> DataFrame:
+def parity_words(hashes: str = "h") -> Column:
+    """Aggregate: how often each of PARITY_WORDS * 64 places is hit by the hashes of a set, odd or even, as 64-bit words."""
+    bit = f"shiftleft(1L, cast(({hashes} >> 4) & 63 AS int))"
+    return F.array(*[F.expr(f"bit_xor(if({hashes} & {PARITY_WORDS - 1} = {k}, {bit}, 0L))") for k in range(PARITY_WORDS)])
+
+
+def may_share(percent: int, a: str = "a", b: str = "b") -> Column:
+    """Whether two sets, known by ``size`` and ``parity``, may share ``percent`` % of their union. Never false for sets that do.
+
+    Each place whose parity differs takes an element that only one of the sets has.
+    """
+    apart = " + ".join(f"bit_count({a}.parity[{k}] ^ {b}.parity[{k}])" for k in range(PARITY_WORDS))
+    sizes = f"100 * least({a}.size, {b}.size) >= {percent} * greatest({a}.size, {b}.size)"
+    return F.expr(f"{sizes} AND {100 + percent} * ({apart}) <= {100 - percent} * ({a}.size + {b}.size)")
+
+
+def bucket_components(members: DataFrame, sets: DataFrame, percent: int, confirm: Callable[[DataFrame], DataFrame], centres: int = CENTRES) -> DataFrame:
     """Columns ``id`` and ``component`` of all confirmed pairs within buckets, without comparing every pair.
 
-    ``members`` holds (id, bucket), and ``confirm`` returns those of the distinct pairs (a, b)
-    that are linked. First every member is compared with the smallest id of its bucket. Later
-    rounds draw centres in one order for all buckets, so that members who meet in many buckets
-    meet the same few centres, and compare them with members of other components. A member
-    that has been a centre leaves its bucket; a bucket is done when those left are one
-    component. So a group of near copies costs about as many comparisons as it has members,
-    and only members that no link joins are all compared with each other.
+    ``members`` holds (id, bucket), ``sets`` the (id, size, parity) of each member's set, and
+    ``confirm`` returns those of the distinct pairs (a, b) that are linked, which takes sets
+    that share ``percent`` % of their union. Pairs that size and parity rule out are never
+    written. Members with the most company in all their buckets are the first centres: the
+    origin of many edited copies is one, and links them at once. Later rounds draw more
+    centres and compare them with members of other components. A member that has been a
+    centre leaves its bucket; a bucket is done when those left are one component. So a group
+    of near copies costs about as many comparisons as it has members.
     """
-    members = members.repartition("bucket")
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("centre")).where("n > 1")
-    turn = F.expr("(xxhash64(id) & 9223372036854775807) / 9223372036854775808D * n")
-    live = materialize(members.join(shared, "bucket").where("id != centre").select("bucket", "id", "centre", turn.alias("turn")))
-    pairs, until, groups = live, 0, None
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = materialize(members.join(shared, "bucket").select("id", "bucket", "n"))
+    known = members.groupBy("id").agg(F.sum("n").alias("company")).join(sets, "id")
+    known = known.select("id", "company", F.struct("size", "parity").alias("set"))
+    turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("company"), "id"))
+    live = materialize(members.join(known, "id").select("bucket", "id", F.col("id").alias("component"), turn.alias("turn"), "set"))
+    until, groups = 1, None
     while True:
+        drawn = live.where(F.col("turn") <= until).select("bucket", F.col("id").alias("centre"), F.col("component").alias("own"), F.col("turn").alias("first"), F.col("set").alias("other"))
+        pairs = live.join(drawn, "bucket").where("component != own AND turn > first").where(may_share(percent, "set", "other"))
         links = confirm(materialize(pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()))
         groups = connected_components(links if groups is None else links.union(groups))
-        now = live.where(F.col("turn") >= until).select("bucket", "id", "turn").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        now = live.where(F.col("turn") > until).drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
         spread = now.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most").select("bucket")
-        live = materialize(now.join(spread, "bucket").select("bucket", "id", "component", "turn"))
+        live = materialize(now.join(spread, "bucket").select(*live.columns))
         if live.isEmpty():
             return groups
-        until = until * GROWTH or centres
-        drawn = live.where(F.col("turn") < until).select("bucket", F.col("id").alias("centre"), F.col("component").alias("own"), F.col("turn").alias("first"))
-        pairs = live.join(drawn, "bucket").where("component != own AND (turn > first OR turn = first AND id > centre)")
+        until = until * GROWTH if until > 1 else centres

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsync.llm.components import bucket_components
+from fleetsync.llm.components import bucket_components, parity_words
 from fleetsync.session import materialize
 
 SHINGLE_CHARS = 8
@@ -86,7 +86,9 @@ def similar_lines(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
         found = F.transform(sets, lambda s: F.struct(F.size(F.array_intersect(s["a"], s["b"])).alias("shared"), (F.size(s["a"]) + F.size(s["b"])).alias("total")))[0]
         return both.select("a", "b", found.alias("n")).where(f"100 * n.shared >= {percent} * (n.total - n.shared)").select("a", "b")
 
-    return bucket_components(members, confirm)
+    shingles = texts.select(F.col("low").alias("id"), F.explode(shingle_set(F.col("line"))).alias("h"))
+    sets = shingles.groupBy("id").agg(F.count("*").alias("size"), parity_words().alias("parity"))
+    return bucket_components(members, sets, percent, confirm)
 
 
 def duplicate_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsync.llm.components import bucket_components
+from fleetsync.llm.components import PARITY_WORDS, bucket_components
 from fleetsync.llm.text import LOWER, mix, run_hashes, slices, span_hashes, word_spans
 from fleetsync.session import materialize
 
@@ -66,13 +66,20 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """How often each place is hit by the set's hashes, odd or even, as 64-bit words."""
+    places = 64 * PARITY_WORDS
+    hits = np.bincount((shingles % np.uint64(places)).astype(np.int64), minlength=places)
+    return np.packbits((hits & 1).astype(np.uint8)).view(np.int64)
+
+
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, n_shingles, a 128-bit mark of the set (null for an empty one), its band keys and a byte of each signature value."""
+    """Per row: doc_id, n_shingles, a 128-bit mark of the set (null for an empty one), its band keys, a byte of each signature value and the set's parity."""
     bands = np.arange(BINS // BAND_ROWS, dtype=np.uint64)
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, low, high, keys, marks = [], [], [], [], []
+            size, low, high, keys, marks, odd = [], [], [], [], [], []
             for _, _, data, offsets in slices(batch):
                 for s in shingle_sets(data, offsets):
                     size.append(len(s))
@@ -86,13 +93,15 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                         for k in range(BAND_ROWS):
                             key = mix(key * np.uint64(31) + rows[:, k])
                         keys.append(key.view(np.int64))
+                        odd.append(parity(s))
                     else:
                         keys.append(None)
                         marks.append(None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary())], ["doc_id", "n_shingles", "low", "high", "bands", "marks"])
+                        odd.append(None)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary()), pa.array(odd, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "low", "high", "bands", "marks", "parity"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(tasks, "doc_id long, n_shingles long, low long, high long, bands array<long>, marks binary")
+    return rows.mapInArrow(tasks, "doc_id long, n_shingles long, low long, high long, bands array<long>, marks binary, parity array<long>")
 
 
 def plausible_pairs(pairs: DataFrame, sketches: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -152,7 +161,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     members = sketches.select("doc_id", "n_shingles", "low", "high").join(alike, ["low", "high", "n_shingles"], "left")
     firsts = sketches.select("doc_id", "bands").join(alike.select(F.col("first").alias("doc_id")).distinct(), "doc_id")
     buckets = firsts.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
-    groups = bucket_components(buckets, lambda pairs: confirmed_links(materialize(plausible_pairs(pairs, sketches, percent)), docs, percent))
+    # A doc_id that stands for several texts has a set for each.
+    sets = sketches.where("parity IS NOT NULL").select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "parity").distinct()
+    groups = bucket_components(buckets, sets, percent, lambda pairs: confirmed_links(materialize(plausible_pairs(pairs, sketches, percent)), docs, percent))
     found = members.join(groups.select(F.col("id").alias("first"), "component"), "first", "left")
     component = F.coalesce("component", "first", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
